@@ -52,5 +52,8 @@ def distinct_routes(flights: DataFrame) -> DataFrame:
     """``carrier, flight_year, n_routes``: estimated distinct directed routes."""
     rows = flights.where(F.col("carrier").isNotNull() & F.col("flight_year").isNotNull()
                          & F.col("origin").isNotNull() & F.col("dest").isNotNull())
+    # Length-prefixed text names each directed pair uniquely and hashes well
+    # (hashing a two-field struct collides noticeably more often).
+    route = F.concat(F.length("origin").cast("string"), F.lit(":"), F.col("origin"), F.col("dest"))
     return (rows.groupBy("carrier", "flight_year")
-            .agg(F.approx_count_distinct(F.struct("origin", "dest"), DISTINCT_RSD).alias("n_routes")))
+            .agg(F.approx_count_distinct(route, DISTINCT_RSD).alias("n_routes")))

@@ -63,11 +63,13 @@ def extremes(df: DataFrame, key: str, metric: str, k: int = 3,
         return sides[0].unionByName(sides[1])
     hi = Window.partitionBy(*by).orderBy(*_high_order(key, metric))
     lo = Window.partitionBy(*by).orderBy(*_low_order(key, metric))
-    hi_rows = (ranked.withColumn("rank", F.row_number().over(hi)).where(F.col("rank") <= k)
-               .select(*by, F.lit(HIGHEST).alias("side"), "rank", key, metric, *extra))
-    lo_rows = (ranked.withColumn("rank", F.row_number().over(lo)).where(F.col("rank") <= k)
-               .select(*by, F.lit(LOWEST).alias("side"), "rank", key, metric, *extra))
-    return hi_rows.unionByName(lo_rows)
+    numbered = ranked.select(*cols, F.row_number().over(hi).alias("_hi"), F.row_number().over(lo).alias("_lo"))
+    sides = F.array(
+        F.struct(F.lit(HIGHEST).alias("side"), F.col("_hi").alias("rank")),
+        F.struct(F.lit(LOWEST).alias("side"), F.col("_lo").alias("rank")),
+    )
+    kept = F.filter(sides, lambda s: s["rank"] <= k)
+    return numbered.select(*cols, F.inline(kept)).select(*by, "side", "rank", key, metric, *extra)
 
 
 def top_one(df: DataFrame, key: str, metric: str, by: Sequence[str] | None = None) -> DataFrame:

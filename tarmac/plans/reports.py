@@ -107,14 +107,16 @@ def all_reports(flights: DataFrame, k: int = 3, max_delay: int = DEFAULT_MAX_DEL
     scored = totals.select("report", "key", metric.alias("value"))
     hi = Window.partitionBy("report").orderBy(F.col("value").desc(), F.col("key").asc())
     lo = Window.partitionBy("report").orderBy(F.col("value").asc(), F.col("key").desc())
+    limit = F.when(F.col("report") == F.lit(CANCELLATION), F.lit(1)).otherwise(F.lit(k))
     ranked = scored.select("report", "key", "value",
                            F.row_number().over(hi).alias("hi"), F.row_number().over(lo).alias("lo"))
-    limit = F.when(F.col("report") == F.lit(CANCELLATION), F.lit(1)).otherwise(F.lit(k))
-    high = ranked.where(F.col("hi") <= limit).select(
-        "report", F.lit(HIGHEST).alias("side"), F.col("hi").alias("rank"), "key", "value")
-    low = ranked.where((F.col("lo") <= limit) & (F.col("report") != F.lit(CANCELLATION))).select(
-        "report", F.lit(LOWEST).alias("side"), F.col("lo").alias("rank"), "key", "value")
-    return high.unionByName(low)
+    sides = F.array(
+        F.struct(F.lit(HIGHEST).alias("side"), F.col("hi").alias("rank")),
+        F.struct(F.lit(LOWEST).alias("side"), F.col("lo").alias("rank")),
+    )
+    kept = F.filter(sides, lambda s: (s["rank"] <= limit)
+                    & ((s["side"] == F.lit(HIGHEST)) | (F.col("report") != F.lit(CANCELLATION))))
+    return ranked.select("report", "key", "value", F.inline(kept)).select(*REPORT_COLUMNS)
 
 
 def empty_report_notices(spark, reports: DataFrame) -> DataFrame:

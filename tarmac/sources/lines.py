@@ -32,8 +32,12 @@ def _source_pattern(path: str) -> str:
 
 
 def read_landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as an unbounded stream of lines (new files are picked up)."""
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    """The landing folder as an unbounded stream of lines.
+
+    New files are picked up wherever they land under the folder (drops may
+    arrive as files or as folders of files).
+    """
+    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_source_pattern(path))
