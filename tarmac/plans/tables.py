@@ -9,6 +9,8 @@ loaded so far — no duplicates, no losses.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators.cleaning import FLIGHT_COLUMNS, FLIGHTS_SCHEMA, clean_flights
@@ -36,7 +38,13 @@ def load_archive(spark: SparkSession, rows_path: str, table_path: str, year: int
     job commit; a failed or interrupted load leaves the previous partition in
     place, and a rerun simply replaces it again.
     """
-    rows = read_archive_rows(spark, rows_path, years=[year])
+    load_archives(spark, rows_path, table_path, [year])
+
+
+def load_archives(spark: SparkSession, rows_path: str, table_path: str, years: Iterable[int]) -> None:
+    """Load several yearly archives in one job; each one's partition is
+    replaced as a whole, exactly as if they were loaded one by one."""
+    rows = read_archive_rows(spark, rows_path, years=list(years))
     flights = clean_flights(rows).select(*FLIGHT_COLUMNS)
     replace_partitions(flights, table_path, [PARTITION_COLUMN])
 
