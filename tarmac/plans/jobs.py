@@ -25,7 +25,7 @@ from tarmac.sources.archives import read_archive_rows
 from tarmac.sources.lines import lines_as_archive_rows, read_landed_lines
 from tarmac.sources.lines import parse_flight_lines as parse_lines
 from tarmac.sources.lookups import read_airport_codes, read_carrier_codes
-from tarmac.sources.sinks import save_report, save_reports, save_table, write_text_lines
+from tarmac.sources.sinks import save_report, save_reports, save_table, write_text_lines, write_text_reports
 
 DEFAULT_YEARS = (1996, 1997, 1998)
 
@@ -216,6 +216,14 @@ def on_schedule_report_min_flights(spark: SparkSession, tables_dir: str) -> Data
     return reports.on_schedule_report_min_flights(_flights(spark, tables_dir))
 
 
+def taxi_report_min_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.taxi_report_min_movements(_flights(spark, tables_dir))
+
+
+def cancellation_reason_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cancellations.reason_shares(_flights(spark, tables_dir))
+
+
 def delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved(spark, reports.delay_report(_flights(spark, tables_dir)), "delay")
 
@@ -263,8 +271,7 @@ def save_text_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = stable_dir(spark, "reports/text_lines")
     save_table(lines, path)
     lines = spark.read.parquet(path)
-    for name in (reports.ON_SCHEDULE, reports.TAXI, reports.CANCELLATION):
-        write_text_lines(lines.where(F.col("report") == name), stable_dir(spark, f"reports/text/{name}"))
+    write_text_reports(lines, stable_dir(spark, "reports/text"))
     return lines
 
 

@@ -366,3 +366,9 @@ STREAM_FILE_ARRIVALS = """SELECT file_name, count(*) AS n_lines,
        count(*) - count(*) FILTER (WHERE starts_with(t, 'Year,') OR t = 'Year') AS n_data,
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM (SELECT *, regexp_replace(line, '^\\x{FEFF}', '') AS t FROM ontime_lines) l GROUP BY file_name"""
+
+TAXI_REPORT_MIN_MOVEMENTS = f"""{FLIGHTS_CTE}
+{_extremes(AIRPORT_AVG_TAXI + ' HAVING count(*) >= 1000', 'airport', 'avg_minutes', extra=', n_measured')}"""
+
+CANCELLATION_REASON_SHARES = f"""{FLIGHTS_CTE}
+SELECT reason, n_cancelled, n_cancelled / sum(n_cancelled) OVER () AS share FROM ({REASON_COUNTS}) rc"""

@@ -54,6 +54,18 @@ def on_schedule_report_min_flights(flights: DataFrame, min_measured: int = 1000,
     return extremes(probs, "carrier", "probability", k, extra=["n_measured"])
 
 
+def taxi_report_min_movements(flights: DataFrame, min_measured: int = 1000, k: int = 3) -> DataFrame:
+    """Taxi-time extremes among airports with at least ``min_measured``
+    measured movements, keeping ``n_measured`` on each row.
+
+    Small airports with a handful of movements otherwise fill both ends of
+    the taxi report; this variant ranks only airports with a meaningful
+    sample.  With ``min_measured=1`` it equals :func:`taxi_report`.
+    """
+    means = avg_taxi(flights).where(F.col("n_measured") >= min_measured)
+    return extremes(means, "airport", "avg_minutes", k, extra=["n_measured"])
+
+
 def delay_report(flights: DataFrame, k: int = 3) -> DataFrame:
     """``side, rank, carrier, probability`` of the as-coded delay test."""
     return extremes(delay_probability(flights), "carrier", "probability", k)

@@ -47,3 +47,15 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     """
     (lines.repartition(1).sortWithinPartitions("line_no").select(F.col("line").alias("value"))
           .write.mode("overwrite").text(path))
+
+
+def write_text_reports(lines: DataFrame, root: str, by: str = "report") -> None:
+    """Write ``(report, line_no, line)`` rows as one text file per report,
+    ``root/<by>=<name>/part-*.txt``, in one job.
+
+    Each report's lines go to one task (reports are bounded), sorted by
+    ``line_no``; a rerun replaces every report's file.
+    """
+    (lines.repartition(by).sortWithinPartitions(by, "line_no")
+          .select(by, F.col("line").alias("value"))
+          .write.mode("overwrite").partitionBy(by).text(root))

@@ -65,6 +65,8 @@ CASES = {
     "carrier_rank_change_by_year": (jobs.carrier_rank_change_by_year, sql.CARRIER_RANK_CHANGE_BY_YEAR),
     "cumulative_on_schedule_by_year": (jobs.cumulative_on_schedule_by_year, sql.CUMULATIVE_ON_SCHEDULE_BY_YEAR),
     "on_schedule_threshold_curve": (jobs.on_schedule_threshold_curve, sql.ON_SCHEDULE_THRESHOLD_CURVE),
+    "taxi_report_min_movements": (jobs.taxi_report_min_movements, sql.TAXI_REPORT_MIN_MOVEMENTS),
+    "cancellation_reason_shares": (jobs.cancellation_reason_shares, sql.CANCELLATION_REASON_SHARES),
     "stream_ingest_lines": (streams.stream_ingest_lines, sql.STREAM_INGEST_LINES),
     "stream_on_schedule": (streams.stream_on_schedule, sql.STREAM_ON_SCHEDULE),
     "stream_taxi_averages": (streams.stream_taxi_averages, sql.STREAM_TAXI_AVERAGES),
