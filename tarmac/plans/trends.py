@@ -82,13 +82,20 @@ def airport_extremes_by_year(flights: DataFrame, k: int = 3) -> DataFrame:
 
 def carrier_rank_change_by_year(flights: DataFrame) -> DataFrame:
     """Yearly on-schedule rank (1 = best, ties by carrier) and change since the
-    year before (positive = moved up); an equi self-join on ``year - 1``."""
+    year before (positive = moved up).
+
+    Ranks come from a window per year; the previous year's rank from ``lag``
+    over a window per carrier, kept only when that row is exactly the year
+    before.  Both windows run on the (carrier, year) aggregate: one scan, no
+    self-join.
+    """
     probs = on_schedule_by_year(flights)
-    w = Window.partitionBy("flight_year").orderBy(F.col("probability").desc(), F.col("carrier").asc())
-    ranked = probs.select("carrier", "flight_year", "probability", F.row_number().over(w).alias("rank"))
-    prev = ranked.select("carrier", (F.col("flight_year") + 1).alias("flight_year"),
-                         F.col("rank").alias("prev_rank"))
-    return (ranked.join(prev, ["carrier", "flight_year"], "left")
+    by_year = Window.partitionBy("flight_year").orderBy(F.col("probability").desc(), F.col("carrier").asc())
+    ranked = probs.select("carrier", "flight_year", "probability", F.row_number().over(by_year).alias("rank"))
+    by_carrier = Window.partitionBy("carrier").orderBy("flight_year")
+    prev_year = F.lag("flight_year").over(by_carrier)
+    prev_rank = F.when(prev_year == F.col("flight_year") - 1, F.lag("rank").over(by_carrier))
+    return (ranked.withColumn("prev_rank", prev_rank)
             .withColumn("change", F.col("prev_rank") - F.col("rank"))
             .select("carrier", "flight_year", "probability", "rank", "prev_rank", "change"))
 
