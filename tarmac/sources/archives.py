@@ -43,8 +43,8 @@ def read_archive_rows(spark: SparkSession, path: str, years: Iterable[int] | Non
 
 def rows_from_text(lines: DataFrame, line_col: str = "line", file_col: str = "src_file") -> DataFrame:
     """Split raw CSV text lines into the raw-rows shape (header lines kept)."""
-    arr = split_csv_line(clean_line(line_col))
-    return lines.select(F.col(file_col).alias("src_file"), *fields_from_array(arr))
+    split = lines.select(F.col(file_col).alias("src_file"), split_csv_line(clean_line(line_col)).alias("_fields"))
+    return split.select("src_file", *fields_from_array(F.col("_fields")))
 
 
 def scan_flights_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:

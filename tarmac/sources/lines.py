@@ -49,17 +49,18 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     Stateless and built from built-in expressions, so it serves batch and
     streaming inputs alike.
     """
-    arr = split_csv_line(clean_line("line"))
-    parsed = lines.select("line_id", "file_name", "line_no", "received_at", *fields_from_array(arr))
-    return parsed.where(~F.col("year").eqNullSafe(F.lit("Year"))).drop("received_at").select(
-        "line_id", "file_name", "line_no", *RAW_FIELDS
-    )
+    return parsed_lines_with_arrival(lines).select("line_id", "file_name", "line_no", *RAW_FIELDS)
 
 
 def parsed_lines_with_arrival(lines: DataFrame) -> DataFrame:
-    """Like :func:`parse_flight_lines`, keeping ``received_at``."""
-    arr = split_csv_line(clean_line("line"))
-    parsed = lines.select("line_id", "file_name", "line_no", "received_at", *fields_from_array(arr))
+    """Like :func:`parse_flight_lines`, keeping ``received_at``.
+
+    The split array is its own projection, so each line is split once and
+    the 29 fields are read from that array.
+    """
+    split = lines.select("line_id", "file_name", "line_no", "received_at",
+                         split_csv_line(clean_line("line")).alias("_fields"))
+    parsed = split.select("line_id", "file_name", "line_no", "received_at", *fields_from_array(F.col("_fields")))
     return parsed.where(~F.col("year").eqNullSafe(F.lit("Year")))
 
 
