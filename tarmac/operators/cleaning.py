@@ -30,6 +30,27 @@ FLIGHTS_SCHEMA = (
 )
 
 
+# Raw fields the reports read, with their names in the flights table.
+FIELD_NAMES = {
+    "year": "flight_year",
+    "month": "month",
+    "unique_carrier": "carrier",
+    "origin": "origin",
+    "dest": "dest",
+    "arr_delay": "arr_delay",
+    "dep_delay": "dep_delay",
+    "taxi_in": "taxi_in",
+    "taxi_out": "taxi_out",
+    "cancelled": "cancelled",
+    "cancellation_code": "cancellation_code",
+}
+
+
+def project_flight_fields(raw: DataFrame) -> DataFrame:
+    """Pick and name the fields the reports read, still as raw text."""
+    return raw.select("src_file", *[F.col(src).alias(dst) for src, dst in FIELD_NAMES.items()])
+
+
 def drop_header_rows(raw: DataFrame) -> DataFrame:
     """Remove header lines wherever they occur (file start or mid-file)."""
     return raw.where(~is_header_year("year"))

@@ -39,6 +39,18 @@ def flag_delayed(flights: DataFrame, min_delay: int = DEFAULT_MIN_DELAY) -> Data
     return flights.withColumn("delayed", delayed_expr(min_delay))
 
 
+def carrier_flight_counts(flights: DataFrame) -> DataFrame:
+    """``carrier, n_flights``: every flight, cancelled ones included."""
+    return (_keys_present(flights, ["carrier"]).groupBy("carrier")
+            .agg(F.count(F.lit(1)).alias("n_flights")))
+
+
+def carrier_delayed_counts(flights: DataFrame, min_delay: int = DEFAULT_MIN_DELAY) -> DataFrame:
+    """``carrier, n_delayed``: flights delayed by the as-coded test."""
+    return (_keys_present(flights, ["carrier"]).groupBy("carrier")
+            .agg(F.count_if(delayed_expr(min_delay)).alias("n_delayed")))
+
+
 def _keys_present(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         df = df.where(F.col(k).isNotNull())

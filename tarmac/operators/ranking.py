@@ -80,3 +80,12 @@ def top_one(df: DataFrame, key: str, metric: str, by: Sequence[str] | None = Non
     w = Window.partitionBy(*by).orderBy(*order)
     return (df.where(F.col(metric).isNotNull()).withColumn("_r", F.row_number().over(w))
             .where(F.col("_r") == 1).select(*by, key, metric))
+
+
+def empty_result_notice(report: DataFrame, message: str) -> DataFrame:
+    """One ``message`` row when ``report`` has no row, otherwise none.
+
+    A single global count (one small partial aggregate per task).
+    """
+    return (report.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
+            .select(F.lit(message).alias("message")))

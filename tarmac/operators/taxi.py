@@ -68,6 +68,13 @@ def avg_taxi_as_coded(flights: DataFrame) -> DataFrame:
             .withColumn("avg_minutes", F.col("total_minutes") / F.col("n_movements")))
 
 
+def airport_taxi_totals(flights: DataFrame, pairing: str = DOCUMENTED) -> DataFrame:
+    """``airport, total_minutes``: taxi minutes summed over both roles
+    (NULL for an airport with no value)."""
+    moves = airport_movements(flights, pairing, keep=()).where(F.col("airport").isNotNull())
+    return moves.groupBy("airport").agg(F.sum("taxi_minutes").cast("bigint").alias("total_minutes"))
+
+
 def movement_counts(flights: DataFrame) -> DataFrame:
     """``airport, n_movements``: departures plus arrivals, measured or not."""
     moves = airport_movements(flights, DOCUMENTED, keep=()).where(F.col("airport").isNotNull())

@@ -95,3 +95,27 @@ def test_empty_input_gives_empty_reports(spark, edge_raw):
     f = flight_view(edge_raw.where("false"))
     assert all_reports(f).count() == 0
     assert on_schedule_report(f).count() == 0 and top_cancellation_reason(f).count() == 0
+
+
+def test_named_building_blocks(spark, edge_raw):
+    from tarmac.operators.cancellations import filter_cancelled, label_cancellation_reason
+    from tarmac.operators.cleaning import drop_unmeasured, project_flight_fields
+    from tarmac.operators.punctuality import carrier_delayed_counts, carrier_flight_counts
+    from tarmac.operators.ranking import bottom_k, empty_result_notice, top_k
+    from tarmac.operators.taxi import AS_CODED, airport_taxi_totals, movement_counts
+
+    f = flight_view(edge_raw)
+    assert project_flight_fields(edge_raw).columns[:4] == ["src_file", "flight_year", "month", "carrier"]
+    assert drop_unmeasured(f, ["arr_delay", "dep_delay"]).count() == 10
+    assert {r.carrier: r.n_flights for r in carrier_flight_counts(f).collect()}["9E"] == 6
+    assert {r.carrier: r.n_delayed for r in carrier_delayed_counts(f).collect()}["ML (1)"] == 2
+    totals = {r.airport: r.total_minutes for r in airport_taxi_totals(f, AS_CODED).collect()}
+    assert totals["LAX"] == 75 and totals["PVU"] is None
+    assert {r.airport: r.n_movements for r in movement_counts(f).collect()}["ORD"] == 13
+    labelled = label_cancellation_reason(filter_cancelled(f))
+    assert labelled.count() == 8 and labelled.where("reason = 'no reason given'").count() == 2
+    means = avg_taxi(f)
+    assert [r.airport for r in top_k(means, "airport", "avg_minutes", 2).orderBy("rank").collect()] == ["JFK", "ORD"]
+    assert [r.airport for r in bottom_k(means, "airport", "avg_minutes", 2).orderBy("rank").collect()] == ["CYS", "BFF"]
+    assert empty_result_notice(means, "none").count() == 0
+    assert [r.message for r in empty_result_notice(means.where("false"), "none").collect()] == ["none"]
