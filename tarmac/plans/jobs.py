@@ -10,6 +10,7 @@ return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,15 @@ def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_view(_rows(spark, tables_dir))
 
 
-def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = stable_dir(spark, f"reports/{name}")
+def _out(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Output folder of a job over ``tables_dir``: fixed per input, so a rerun
+    replaces it, and distinct per input, so runs over other inputs do not."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
+    return stable_dir(spark, f"{name}/{tag}")
+
+
+def _saved(spark: SparkSession, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
+    path = _out(spark, tables_dir, f"reports/{name}")
     save_report(df, path)
     return spark.read.parquet(path)
 
@@ -52,7 +60,7 @@ def _saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def clean_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the archive rows and write the flights table (replacing any earlier one)."""
-    path = stable_dir(spark, "tables/flights")
+    path = _out(spark, tables_dir, "tables/flights")
     write_flights_table(clean_rows(_rows(spark, tables_dir)), path)
     return read_flights_table(spark, path)
 
@@ -204,11 +212,11 @@ def flights_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def on_schedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the on-schedule report in its own folder and as a text file."""
-    saved = _saved(spark, reports.on_schedule_report(_flights(spark, tables_dir)), "on_schedule")
+    saved = _saved(spark, tables_dir, reports.on_schedule_report(_flights(spark, tables_dir)), "on_schedule")
     tagged = saved.select(F.lit(reports.ON_SCHEDULE).alias("report"), "side", "rank",
                           F.col("carrier").alias("key"), F.col("probability").alias("value"))
     lines = reports.text_report_lines(spark, tagged).where(F.col("report") == reports.ON_SCHEDULE)
-    write_text_lines(lines, stable_dir(spark, "reports/on_schedule_text"))
+    write_text_lines(lines, _out(spark, tables_dir, "reports/on_schedule_text"))
     return saved
 
 
@@ -225,19 +233,19 @@ def cancellation_reason_shares(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved(spark, reports.delay_report(_flights(spark, tables_dir)), "delay")
+    return _saved(spark, tables_dir, reports.delay_report(_flights(spark, tables_dir)), "delay")
 
 
 def taxi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved(spark, reports.taxi_report(_flights(spark, tables_dir)), "taxi")
+    return _saved(spark, tables_dir, reports.taxi_report(_flights(spark, tables_dir)), "taxi")
 
 
 def taxi_report_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved(spark, reports.taxi_report_as_coded(_flights(spark, tables_dir)), "taxi_as_coded")
+    return _saved(spark, tables_dir, reports.taxi_report_as_coded(_flights(spark, tables_dir)), "taxi_as_coded")
 
 
 def top_cancellation_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _saved(spark, reports.top_cancellation_reason(_flights(spark, tables_dir)), "cancellation")
+    return _saved(spark, tables_dir, reports.top_cancellation_reason(_flights(spark, tables_dir)), "cancellation")
 
 
 def run_all_reports(spark: SparkSession, flights: DataFrame, out_root: str) -> DataFrame:
@@ -249,7 +257,7 @@ def run_all_reports(spark: SparkSession, flights: DataFrame, out_root: str) -> D
 
 
 def all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_all_reports(spark, _flights(spark, tables_dir), stable_dir(spark, "reports/all"))
+    return run_all_reports(spark, _flights(spark, tables_dir), _out(spark, tables_dir, "reports/all"))
 
 
 def yearly_reports(spark: SparkSession, tables_dir: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
@@ -261,17 +269,17 @@ def yearly_reports(spark: SparkSession, tables_dir: str, years: Iterable[int] =
 def lines_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three reports straight from landed raw lines."""
     rows = lines_as_archive_rows(read_landed_lines(spark, table_path(tables_dir, "ontime_lines")))
-    return run_all_reports(spark, flight_view(rows), stable_dir(spark, "reports/lines_all"))
+    return run_all_reports(spark, flight_view(rows), _out(spark, tables_dir, "reports/lines_all"))
 
 
 def save_text_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each report as one text file (replacing the previous run) and
     return the written lines."""
     lines = reports.text_report_lines(spark, reports.all_reports(_flights(spark, tables_dir)))
-    path = stable_dir(spark, "reports/text_lines")
+    path = _out(spark, tables_dir, "reports/text_lines")
     save_table(lines, path)
     lines = spark.read.parquet(path)
-    write_text_reports(lines, stable_dir(spark, "reports/text"))
+    write_text_reports(lines, _out(spark, tables_dir, "reports/text"))
     return lines
 
 
@@ -299,7 +307,7 @@ def flight_row_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write failing rows to the quarantine folder and return them."""
-    path = stable_dir(spark, "quarantine/ontime_rows")
+    path = _out(spark, tables_dir, "quarantine/ontime_rows")
     save_table(quality.quarantined_rows(_rows(spark, tables_dir)), path)
     return spark.read.parquet(path)
 

@@ -5,7 +5,6 @@ import io
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tarmac.functions.csvline import RAW_FIELDS, clean_line, fields_from_array, split_csv_line
 from tarmac.sources.lines import parse_flight_lines
