@@ -9,8 +9,9 @@
     python -m tarmac ingest   --landing DIR --table TABLE --checkpoint DIR [--once]
 
 ``reports`` answers the three questions in one job and saves each answer in
-its own ``OUT/report=<name>`` folder, replacing the previous run; with
-``--text`` it also writes one text file per report under ``OUT/text/<name>``.
+its own ``OUT/reports/report=<name>`` folder, replacing the previous run;
+with ``--text`` it also writes one text file per report under
+``OUT/text/report=<name>``.
 Any failing step raises, so the command exits non-zero and later steps do
 not run.
 """
@@ -21,7 +22,6 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 def _session() -> SparkSession:
@@ -31,10 +31,10 @@ def _session() -> SparkSession:
 def _reports(args) -> None:
     from tarmac.operators.cleaning import flight_view
     from tarmac.plans.jobs import run_all_reports
-    from tarmac.plans.reports import CANCELLATION, ON_SCHEDULE, TAXI, text_report_lines
+    from tarmac.plans.reports import text_report_lines
     from tarmac.sources.archives import read_archive_rows, scan_yearly_archives
     from tarmac.sources.lines import lines_as_archive_rows, read_landed_lines
-    from tarmac.sources.sinks import write_text_lines
+    from tarmac.sources.sinks import write_text_reports
 
     spark = _session()
     if args.rows:
@@ -48,9 +48,7 @@ def _reports(args) -> None:
     out = args.out.rstrip("/")
     saved = run_all_reports(spark, flight_view(rows), f"{out}/reports")
     if args.text:
-        lines = text_report_lines(spark, saved)
-        for name in (ON_SCHEDULE, TAXI, CANCELLATION):
-            write_text_lines(lines.where(F.col("report") == name), f"{out}/text/{name}")
+        write_text_reports(text_report_lines(spark, saved), f"{out}/text")
     saved.orderBy("report", "side", "rank").show(truncate=False)
 
 
