@@ -2,7 +2,7 @@
 
 Each flight is one movement at its origin and one at its destination.  The
 documented pairing takes taxi-out at the origin and taxi-in at the
-destination, averaged over measured movements only.  The original jobs'
+destination, averaged over measured movements only.  The as-coded
 pairing is the reverse (taxi-in at the origin, taxi-out at the destination)
 and divides by every movement; it is kept as ``as_coded``.
 
@@ -58,9 +58,9 @@ def avg_taxi(flights: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def avg_taxi_as_coded(flights: DataFrame) -> DataFrame:
-    """``airport, total_minutes, n_movements, avg_minutes`` as the original
-    jobs compute them: reversed pairing, every movement counted; an airport
-    with no value has NULL total and mean."""
+    """``airport, total_minutes, n_movements, avg_minutes`` under the as-coded
+    rule: reversed pairing, every movement counted; an airport with no value
+    has NULL total and mean."""
     moves = airport_movements(flights, AS_CODED, keep=()).where(F.col("airport").isNotNull())
     return (moves.groupBy("airport")
             .agg(F.sum("taxi_minutes").cast("bigint").alias("total_minutes"),

@@ -3,7 +3,8 @@
 * on-schedule report: carriers most and least likely to arrive on schedule
   (documented rule); the delay report ranks the as-coded delay probability;
 * taxi report: airports with the longest and shortest mean taxi time
-  (documented pairing); the as-coded variant uses the original jobs' rule;
+  (documented pairing); the as-coded variant reverses the pairing and counts
+  every movement;
 * top cancellation reason: the most frequent reason and its count.
 
 ``all_reports`` answers all three from one scan and one shuffle.
@@ -77,7 +78,7 @@ def taxi_report(flights: DataFrame, k: int = 3) -> DataFrame:
 
 
 def taxi_report_as_coded(flights: DataFrame, k: int = 3) -> DataFrame:
-    """``side, rank, airport, avg_minutes`` as the original jobs compute it."""
+    """``side, rank, airport, avg_minutes`` under the as-coded taxi rule."""
     return extremes(avg_taxi_as_coded(flights), "airport", "avg_minutes", k)
 
 
