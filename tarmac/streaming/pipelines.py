@@ -104,15 +104,19 @@ def start_flights_ingest(spark: SparkSession, landing: str, table_path: str, che
 
 
 def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, available_now: bool, interval: str,
-                     finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                     finish: Callable[[DataFrame], DataFrame] | None = None,
+                     single_file: bool = False) -> StreamingQuery:
     """Keep ``result`` (a streaming aggregate) current at ``out_path``.
 
-    Each micro-batch receives the complete current result (bounded by the
-    number of keys) and replaces the output with it.
+    Each micro-batch receives the complete current result and replaces the
+    output with it, which is idempotent when a batch is retried.  Only a
+    bounded result (a ranked report) is written as a single file.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.coalesce(1).write.mode("overwrite").parquet(out_path)
+        if single_file:
+            out = out.coalesce(1)
+        out.write.mode("overwrite").parquet(out_path)
 
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
@@ -143,7 +147,7 @@ def start_extremes_report(spark: SparkSession, landing: str, out_path: str, chec
     per-carrier counts (ranking runs on the bounded carrier aggregate)."""
     flights = typed_line_flights(read_landed_lines_stream(spark, landing))
     return _start_rewriting(on_schedule_probability(flights), out_path, checkpoint, available_now, interval,
-                            finish=lambda b: extremes(b, "carrier", "probability", k))
+                            finish=lambda b: extremes(b, "carrier", "probability", k), single_file=True)
 
 
 def start_late_lines(spark: SparkSession, landing: str, out_path: str, checkpoint: str,

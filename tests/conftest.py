@@ -38,8 +38,9 @@ RAW_SCHEMA = ", ".join(f"{c} STRING" for c in ["src_file", *RAW_FIELDS])
 
 
 def raw_rows(spark, rows):
-    """Raw archive rows from dicts of the fields a test cares about; every
-    other field is ``NA``, the year 2008 and the archive ``2008.csv.bz2``."""
+    """Raw archive rows (made up for the tests) from dicts of the fields a test
+    cares about; every other field is ``NA``, the year 2008 and the archive
+    ``2008.csv.bz2``."""
     full = []
     for r in rows:
         base = {f: "NA" for f in RAW_FIELDS}
@@ -50,8 +51,8 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(full, RAW_SCHEMA)
 
 
-# The edge-case table: each row exercises one rule (tie orders, missing
-# measures, blank and unknown codes, keys holding a space).
+# The edge-case table, made up for the tests: each row exercises one rule
+# (tie orders, missing measures, blank and unknown codes, keys holding a space).
 EDGE_COLUMNS = ["unique_carrier", "arr_delay", "dep_delay", "origin", "dest", "taxi_in", "taxi_out",
                 "cancelled", "cancellation_code"]
 EDGE_ROWS = [

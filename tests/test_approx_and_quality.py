@@ -51,6 +51,8 @@ def test_distinct_counts_within_five_percent(spark, data_dir):
 
 
 def _quality_rows(spark):
+    """Rows made up for the test: a header, copies, a bad measure, a bad flag,
+    a late row and short rows."""
     good = {"unique_carrier": "QK", "arr_delay": "5", "dep_delay": "0", "taxi_in": "3", "taxi_out": "7",
             "cancelled": "0", "origin": "AAA", "dest": "BBB"}
     return raw_rows(spark, [

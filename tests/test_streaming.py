@@ -8,6 +8,7 @@ from tarmac.sources.lines import LINES_SCHEMA
 from tarmac.streaming import pipelines
 
 
+# Landed lines below are made up for the tests.
 def _data_line(carrier, arr_delay, taxi_in="3", taxi_out="9", cancelled="0", code="", day="5"):
     f = ["2004", "3", day, "5", "NA", "1200", "NA", "NA", carrier, "1", "N1", "NA", "NA", "NA",
          arr_delay, "0", "AAA", "BBB", "100", taxi_in, taxi_out, cancelled, code, "0",
