@@ -3,6 +3,7 @@
     python -m tarmac reports  --rows ROWS --out OUT [--years 1996 1997] [--text]
     python -m tarmac reports  --lines LINES --out OUT
     python -m tarmac reports  --csv ARCHIVE_DIR --years 2007 2008 --out OUT
+    python -m tarmac reports  --table FLIGHTS --years 2007 --out OUT
     python -m tarmac clean    --rows ROWS --table TABLE
     python -m tarmac load     --rows ROWS --table TABLE --year 2004
     python -m tarmac quarantine --rows ROWS --out OUT
@@ -30,23 +31,34 @@ def _session() -> SparkSession:
 
 def _reports(args) -> None:
     from tarmac.operators.cleaning import flight_view
+    from pyspark.sql import functions as F
+
     from tarmac.plans.jobs import run_all_reports
+    from tarmac.plans.tables import read_flights_table
+    from tarmac.sources.archives import archive_file_name
     from tarmac.plans.reports import text_report_lines
     from tarmac.sources.archives import read_archive_rows, scan_yearly_archives
     from tarmac.sources.lines import lines_as_archive_rows, read_landed_lines
     from tarmac.sources.sinks import write_text_reports
 
     spark = _session()
-    if args.rows:
-        rows = read_archive_rows(spark, args.rows, args.years)
-    elif args.lines:
-        rows = lines_as_archive_rows(read_landed_lines(spark, args.lines))
+    if args.table:
+        # The typed table is partitioned by archive: chosen years prune whole folders.
+        flights = read_flights_table(spark, args.table)
+        if args.years:
+            flights = flights.where(F.col("src_file").isin([archive_file_name(y) for y in args.years]))
     else:
-        if not args.years:
-            raise SystemExit("--csv needs --years")
-        rows = scan_yearly_archives(spark, args.csv, args.years)
+        if args.rows:
+            rows = read_archive_rows(spark, args.rows, args.years)
+        elif args.lines:
+            rows = lines_as_archive_rows(read_landed_lines(spark, args.lines))
+        else:
+            if not args.years:
+                raise SystemExit("--csv needs --years")
+            rows = scan_yearly_archives(spark, args.csv, args.years)
+        flights = flight_view(rows)
     out = args.out.rstrip("/")
-    saved = run_all_reports(spark, flight_view(rows), f"{out}/reports")
+    saved = run_all_reports(spark, flights, f"{out}/reports")
     if args.text:
         write_text_reports(text_report_lines(spark, saved), f"{out}/text")
     saved.orderBy("report", "side", "rank").show(truncate=False)
@@ -93,6 +105,7 @@ def main(argv: list[str] | None = None) -> None:
     src.add_argument("--rows", help="archive rows table (Parquet)")
     src.add_argument("--lines", help="landed raw lines table (Parquet)")
     src.add_argument("--csv", help="folder of <year>.csv.bz2 archives")
+    src.add_argument("--table", help="typed flights table written by clean or load")
     r.add_argument("--years", type=int, nargs="*", help="only these yearly archives")
     r.add_argument("--out", required=True)
     r.add_argument("--text", action="store_true", help="also write one text file per report")

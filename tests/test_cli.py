@@ -37,3 +37,14 @@ def test_load_command_is_idempotent(spark, data_dir, scratch):
     got = spark.read.parquet(table)
     want = spark.read.parquet(rows).where("src_file IN ('1999.csv.bz2', '2000.csv.bz2') AND year <> 'Year'")
     assert got.count() == want.count()
+
+
+def test_reports_from_the_flights_table_equal_reports_from_rows(spark, data_dir, scratch):
+    rows = os.path.join(data_dir, "sf0.001", "ontime_rows.parquet")
+    table = os.path.join(scratch, "flights")
+    main(["clean", "--rows", rows, "--table", table])
+    main(["reports", "--table", table, "--years", "2003", "2004", "--out", os.path.join(scratch, "a")])
+    main(["reports", "--rows", rows, "--years", "2003", "2004", "--out", os.path.join(scratch, "b")])
+    a = spark.read.parquet(os.path.join(scratch, "a", "reports")).collect()
+    b = spark.read.parquet(os.path.join(scratch, "b", "reports")).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b)) and len(a) > 0
