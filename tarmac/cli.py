@@ -4,6 +4,7 @@
     python -m tarmac reports  --lines LINES --out OUT
     python -m tarmac reports  --csv ARCHIVE_DIR --years 2007 2008 --out OUT
     python -m tarmac reports  --table FLIGHTS --years 2007 --out OUT
+    python -m tarmac import   --csv ARCHIVE_DIR --years 2007 2008 --rows ROWS
     python -m tarmac clean    --rows ROWS --table TABLE
     python -m tarmac load     --rows ROWS --table TABLE --year 2004
     python -m tarmac quarantine --rows ROWS --out OUT
@@ -64,6 +65,12 @@ def _reports(args) -> None:
     saved.orderBy("report", "side", "rank").show(truncate=False)
 
 
+def _import(args) -> None:
+    from tarmac.sources.archives import import_archives, scan_yearly_archives
+
+    import_archives(scan_yearly_archives(_session(), args.csv, args.years), args.rows)
+
+
 def _clean(args) -> None:
     from tarmac.operators.cleaning import clean_flights
     from tarmac.plans.tables import write_flights_table
@@ -111,6 +118,12 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--text", action="store_true", help="also write one text file per report")
     r.set_defaults(func=_reports)
 
+    im = sub.add_parser("import", help="store yearly CSV archives as the archive rows table")
+    im.add_argument("--csv", required=True)
+    im.add_argument("--years", type=int, nargs="+", required=True)
+    im.add_argument("--rows", required=True)
+    im.set_defaults(func=_import)
+
     c = sub.add_parser("clean", help="write the typed flights table")
     c.add_argument("--rows", required=True)
     c.add_argument("--table", required=True)

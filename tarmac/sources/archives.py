@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.csvline import RAW_FIELDS, clean_line, fields_from_array, split_csv_line
 
 RAW_COLUMNS = ["src_file", *RAW_FIELDS]
+RAW_SCHEMA = ", ".join(f"{c} STRING" for c in RAW_COLUMNS)
 
 
 def archive_file_name(year: int | str) -> str:
@@ -34,7 +35,7 @@ def read_archive_rows(spark: SparkSession, path: str, years: Iterable[int] | Non
     ``src_file`` predicate reaches the Parquet scan, so row groups and (for a
     table partitioned by archive) whole directories of other years are skipped.
     """
-    rows = spark.read.parquet(path).select(*RAW_COLUMNS)
+    rows = spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_COLUMNS)
     if years is not None:
         names = sorted({archive_file_name(y) for y in years})
         rows = rows.where(F.col("src_file").isin(names))
@@ -62,3 +63,14 @@ def scan_yearly_archives(spark: SparkSession, root: str, years: Iterable[int]) -
     """Raw rows of the chosen ``<year>.csv.bz2`` files under ``root`` only."""
     paths = [f"{root.rstrip('/')}/{archive_file_name(y)}" for y in sorted(set(years))]
     return scan_flights_csv(spark, paths)
+
+
+def import_archives(raw: DataFrame, rows_path: str) -> None:
+    """Store raw rows (e.g. from :func:`scan_yearly_archives`) as the archive
+    rows table, partitioned by ``src_file`` and replacing only the archives
+    present in ``raw``.
+
+    Reading a few years back from that table then lists only their folders.
+    """
+    (raw.select(*RAW_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("src_file").parquet(rows_path))
