@@ -32,29 +32,36 @@ def _run(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
 
 
 def stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed lines into a typed flights table, exactly once per line."""
     return _run(spark, tables_dir, "flights", pipelines.start_flights_ingest).select(
         *pipelines.STREAM_FLIGHT_COLUMNS)
 
 
 def stream_on_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each carrier's on-schedule probability current as lines land."""
     return _run(spark, tables_dir, "on_schedule", pipelines.start_running_on_schedule)
 
 
 def stream_taxi_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each airport's pooled mean taxi time current as lines land."""
     return _run(spark, tables_dir, "taxi", pipelines.start_running_taxi)
 
 
 def stream_cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep counted cancellations per reason current as lines land."""
     return _run(spark, tables_dir, "cancellations", pipelines.start_running_cancellations)
 
 
 def stream_extremes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the three most and least punctual carriers current as lines land."""
     return _run(spark, tables_dir, "extremes", pipelines.start_extremes_report)
 
 
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write landed lines arriving more than 31 days after their flight date."""
     return _run(spark, tables_dir, "late_lines", pipelines.start_late_lines)
 
 
 def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop file: lines, header lines, data lines and first and last arrival."""
     return _run(spark, tables_dir, "file_arrivals", pipelines.start_file_arrivals)
