@@ -62,12 +62,20 @@ def airport_cancellations(flights: DataFrame) -> DataFrame:
 
 
 def flights_per_year(flights: DataFrame) -> DataFrame:
-    """``flight_year, n_flights, n_cancelled, n_measured, n_carriers``."""
-    return (flights.where(F.col("flight_year").isNotNull()).groupBy("flight_year")
-            .agg(F.count(F.lit(1)).alias("n_flights"),
-                 F.count_if("cancelled").alias("n_cancelled"),
-                 F.count("arr_delay").alias("n_measured"),
-                 F.count_distinct("carrier").alias("n_carriers")))
+    """``flight_year, n_flights, n_cancelled, n_measured, n_carriers``.
+
+    Counts are taken per (year, carrier) first and then summed per year, so
+    the distinct-carrier count is an exact count of groups rather than a
+    separate distinct aggregation that would expand every row.
+    """
+    per_carrier = (flights.where(F.col("flight_year").isNotNull()).groupBy("flight_year", "carrier")
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if("cancelled").alias("c"),
+                        F.count("arr_delay").alias("m")))
+    return per_carrier.groupBy("flight_year").agg(
+        F.sum("n").cast("bigint").alias("n_flights"),
+        F.sum("c").cast("bigint").alias("n_cancelled"),
+        F.sum("m").cast("bigint").alias("n_measured"),
+        F.count("carrier").alias("n_carriers"))
 
 
 def carrier_extremes_by_year(flights: DataFrame, k: int = 3) -> DataFrame:
