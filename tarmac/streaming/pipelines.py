@@ -113,10 +113,20 @@ def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, availabl
     bounded result (a ranked report) is written as a single file.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = finish(batch) if finish is not None else batch
-        if single_file:
-            out = out.coalesce(1)
-        out.write.mode("overwrite").parquet(out_path)
+        if finish is None:
+            out = batch.coalesce(1) if single_file else batch
+            out.write.mode("overwrite").parquet(out_path)
+            return
+        # ``finish`` reads the batch more than once (both ends of a ranking);
+        # keep the bounded batch so the stateful aggregation runs once.
+        batch.persist()
+        try:
+            out = finish(batch)
+            if single_file:
+                out = out.coalesce(1)
+            out.write.mode("overwrite").parquet(out_path)
+        finally:
+            batch.unpersist()
 
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
