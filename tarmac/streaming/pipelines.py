@@ -168,7 +168,23 @@ def start_late_lines(spark: SparkSession, landing: str, out_path: str, checkpoin
     return _trigger(writer, available_now, interval).start()
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_file_arrivals(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
                         available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+    """Per-file counts grow with the number of drop files, so this query keeps
+    its state in RocksDB (off the heap) unless the session names a provider.
+
+    The provider is recorded in the query's checkpoint when it starts, so it
+    is set only around ``start`` and the session's own setting is restored.
+    """
     arrivals = file_arrivals(read_landed_lines_stream(spark, landing))
-    return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval)
+    if spark.conf.get(STATE_PROVIDER_KEY, None):
+        return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval)
+    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval)
+    finally:
+        spark.conf.unset(STATE_PROVIDER_KEY)
