@@ -7,9 +7,9 @@ sides.  Strings compare in byte order (Spark's binary collation).
 
 Without groups, each side is a ``TakeOrderedAndProject`` (each partition
 keeps its own k best, then the k are merged), so no full sort or
-single-partition shuffle of the input happens.  With groups, a window
-``row_number() <= k`` lets Spark insert a partial group limit before the
-shuffle.
+single-partition shuffle of the input happens.  With groups, both row
+numbers come from windows partitioned by the group over the (already
+aggregated) input, and one generator emits the kept sides.
 """
 
 from __future__ import annotations
