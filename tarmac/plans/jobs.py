@@ -141,6 +141,11 @@ def carrier_rank_change_by_year(spark: SparkSession, tables_dir: str) -> DataFra
     return trends.carrier_rank_change_by_year(_flights(spark, tables_dir))
 
 
+def archive_on_schedule_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's on-schedule probability per archive file next to its all-archive probability."""
+    return trends.archive_on_schedule_drift(_flights(spark, tables_dir))
+
+
 def cumulative_on_schedule_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier's on-schedule probability over all flights up to each year."""
     return trends.cumulative_on_schedule_by_year(_flights(spark, tables_dir))

@@ -372,3 +372,12 @@ TAXI_REPORT_MIN_MOVEMENTS = f"""{FLIGHTS_CTE}
 
 CANCELLATION_REASON_SHARES = f"""{FLIGHTS_CTE}
 SELECT reason, n_cancelled, n_cancelled / sum(n_cancelled) OVER () AS share FROM ({REASON_COUNTS}) rc"""
+
+ARCHIVE_ON_SCHEDULE_DRIFT = f"""{FLIGHTS_CTE},
+per_archive AS (SELECT src_file, carrier, {_ON_SCHEDULE_COUNTS} FROM flights
+                WHERE carrier IS NOT NULL AND arr_delay IS NOT NULL GROUP BY src_file, carrier),
+overall AS (SELECT carrier, sum(n_on_schedule) / sum(n_measured) AS overall_probability
+            FROM per_archive GROUP BY carrier)
+SELECT p.src_file, p.carrier, p.n_on_schedule, p.n_measured, p.probability, o.overall_probability,
+       p.probability - o.overall_probability AS drift
+FROM per_archive p JOIN overall o ON o.carrier = p.carrier"""

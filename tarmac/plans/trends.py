@@ -146,3 +146,20 @@ def airport_traffic_extremes(flights: DataFrame, k: int = 5) -> DataFrame:
     moves = airport_movements(flights, keep=()).where(F.col("airport").isNotNull())
     counts = moves.groupBy("airport").agg(F.count(F.lit(1)).alias("n_movements"))
     return extremes(counts, "airport", "n_movements", k)
+
+
+def archive_on_schedule_drift(flights: DataFrame) -> DataFrame:
+    """Each carrier's on-schedule probability per archive file next to its
+    probability over all archives; a load whose ``drift`` stands out points
+    at a bad or partial yearly archive.
+
+    Both come from one (archive, carrier) aggregate: the all-archive counts
+    are sums of its rows, so the flights are scanned and shuffled once and
+    the join is between two small aggregates on the carrier.
+    """
+    per_archive = on_schedule_probability(flights, ["src_file", "carrier"])
+    overall = (per_archive.groupBy("carrier")
+               .agg((F.sum("n_on_schedule") / F.sum("n_measured")).alias("overall_probability")))
+    return (per_archive.join(overall, "carrier")
+            .select("src_file", "carrier", "n_on_schedule", "n_measured", "probability", "overall_probability",
+                    (F.col("probability") - F.col("overall_probability")).alias("drift")))

@@ -67,6 +67,7 @@ CASES = {
     "on_schedule_threshold_curve": (jobs.on_schedule_threshold_curve, sql.ON_SCHEDULE_THRESHOLD_CURVE),
     "taxi_report_min_movements": (jobs.taxi_report_min_movements, sql.TAXI_REPORT_MIN_MOVEMENTS),
     "cancellation_reason_shares": (jobs.cancellation_reason_shares, sql.CANCELLATION_REASON_SHARES),
+    "archive_on_schedule_drift": (jobs.archive_on_schedule_drift, sql.ARCHIVE_ON_SCHEDULE_DRIFT),
     "stream_ingest_lines": (streams.stream_ingest_lines, sql.STREAM_INGEST_LINES),
     "stream_on_schedule": (streams.stream_on_schedule, sql.STREAM_ON_SCHEDULE),
     "stream_taxi_averages": (streams.stream_taxi_averages, sql.STREAM_TAXI_AVERAGES),
