@@ -75,3 +75,24 @@ def test_late_lines_and_file_arrivals(spark, scratch):
     pipelines.start_file_arrivals(spark, landing, arr_out, arr_ckpt, available_now=True).awaitTermination()
     got = {r.file_name: (r.n_lines, r.n_header, r.n_data) for r in spark.read.parquet(arr_out).collect()}
     assert got == {"f1": (3, 1, 2), "f2": (2, 0, 2)}
+
+
+def test_running_taxi_and_reasons_resume_after_restart(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    t = dt.datetime(2004, 3, 6, 10, 0)
+    _land(spark, landing, "f1", 0, [_data_line("QK", "5", taxi_in="4", taxi_out="10"),
+                                    _data_line("QK", "NA", cancelled="1", code="B")], t)
+    taxi_out, taxi_ckpt = os.path.join(scratch, "taxi"), os.path.join(scratch, "taxi_ckpt")
+    why_out, why_ckpt = os.path.join(scratch, "why"), os.path.join(scratch, "why_ckpt")
+    pipelines.start_running_taxi(spark, landing, taxi_out, taxi_ckpt, available_now=True).awaitTermination()
+    pipelines.start_running_cancellations(spark, landing, why_out, why_ckpt, available_now=True).awaitTermination()
+    _land(spark, landing, "f2", 10, [_data_line("QK", "5", taxi_in="6", taxi_out="NA"),
+                                     _data_line("QK", "NA", cancelled="1", code="NA"),
+                                     _data_line("QK", "NA", cancelled="1", code="")], t)
+    pipelines.start_running_taxi(spark, landing, taxi_out, taxi_ckpt, available_now=True).awaitTermination()
+    pipelines.start_running_cancellations(spark, landing, why_out, why_ckpt, available_now=True).awaitTermination()
+    taxi = {r.airport: (r.total_minutes, r.n_measured) for r in spark.read.parquet(taxi_out).collect()}
+    # origin AAA: taxi-out 10, 9, 9, 9 (one NA unmeasured); dest BBB: taxi-in 4, 3, 6, 3, 3
+    assert taxi["AAA"] == (37, 4) and taxi["BBB"] == (19, 5)
+    why = {r.reason: r.n_cancelled for r in spark.read.parquet(why_out).collect()}
+    assert why == {"weather": 1, "no reason given": 1}
