@@ -48,3 +48,15 @@ def test_reports_from_the_flights_table_equal_reports_from_rows(spark, data_dir,
     a = spark.read.parquet(os.path.join(scratch, "a", "reports")).collect()
     b = spark.read.parquet(os.path.join(scratch, "b", "reports")).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b)) and len(a) > 0
+
+
+def test_reports_from_landed_lines_and_ingest_once(spark, data_dir, scratch):
+    lines = os.path.join(data_dir, "sf0.001", "ontime_lines.parquet")
+    main(["reports", "--lines", lines, "--out", os.path.join(scratch, "out")])
+    saved = spark.read.parquet(os.path.join(scratch, "out", "reports"))
+    assert {r.report for r in saved.select("report").distinct().collect()} == {"on_schedule", "taxi", "cancellation"}
+    table, ckpt = os.path.join(scratch, "flights"), os.path.join(scratch, "ckpt")
+    main(["ingest", "--landing", lines, "--table", table, "--checkpoint", ckpt, "--once"])
+    main(["ingest", "--landing", lines, "--table", table, "--checkpoint", ckpt, "--once"])
+    from tarmac.sources.lines import parse_flight_lines, read_landed_lines
+    assert spark.read.parquet(table).count() == parse_flight_lines(read_landed_lines(spark, lines)).count()
