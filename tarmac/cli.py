@@ -37,7 +37,7 @@ def _reports(args) -> None:
     from tarmac.plans.jobs import run_all_reports
     from tarmac.plans.tables import read_flights_table
     from tarmac.sources.archives import archive_file_name
-    from tarmac.plans.reports import text_report_lines
+    from tarmac.plans.reports import AS_CODED_HEADINGS, SECTION_HEADINGS, all_reports, text_report_lines
     from tarmac.sources.archives import read_archive_rows, scan_yearly_archives
     from tarmac.sources.lines import lines_as_archive_rows, read_landed_lines
     from tarmac.sources.sinks import write_text_reports
@@ -59,9 +59,11 @@ def _reports(args) -> None:
             rows = scan_yearly_archives(spark, args.csv, args.years)
         flights = flight_view(rows)
     out = args.out.rstrip("/")
-    saved = run_all_reports(spark, flights, f"{out}/reports")
+    saved = run_all_reports(spark, flights, f"{out}/reports",
+                            report=lambda f: all_reports(f, include_as_coded=args.as_coded))
     if args.text:
-        write_text_reports(text_report_lines(spark, saved), f"{out}/text")
+        headings = {**SECTION_HEADINGS, **AS_CODED_HEADINGS} if args.as_coded else SECTION_HEADINGS
+        write_text_reports(text_report_lines(spark, saved, headings), f"{out}/text")
     saved.orderBy("report", "side", "rank").show(truncate=False)
 
 
@@ -116,6 +118,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--years", type=int, nargs="*", help="only these yearly archives")
     r.add_argument("--out", required=True)
     r.add_argument("--text", action="store_true", help="also write one text file per report")
+    r.add_argument("--as-coded", action="store_true",
+                   help="also rank the as-coded delay and taxi reports in the same pass")
     r.set_defaults(func=_reports)
 
     im = sub.add_parser("import", help="store yearly CSV archives as the archive rows table")

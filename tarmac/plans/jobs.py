@@ -294,10 +294,14 @@ def top_cancellation_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved(spark, tables_dir, reports.top_cancellation_reason(_flights(spark, tables_dir)), "cancellation")
 
 
-def run_all_reports(spark: SparkSession, flights: DataFrame, out_root: str) -> DataFrame:
+def run_all_reports(spark: SparkSession, flights: DataFrame, out_root: str, report=None) -> DataFrame:
     """Answer the three questions in one job and save each answer in its own
-    ``out_root/report=<name>`` folder; a rerun replaces all three."""
-    save_reports(reports.all_reports(flights), out_root)
+    ``out_root/report=<name>`` folder; a rerun replaces all of them.
+
+    ``report`` builds the reports from the flights (default
+    :func:`tarmac.plans.reports.all_reports`)."""
+    build = report or reports.all_reports
+    save_reports(build(flights), out_root)
     saved = spark.read.parquet(out_root)
     return saved.select(*reports.REPORT_COLUMNS)
 

@@ -19,7 +19,9 @@ from tarmac.functions.columns import reason_label
 from tarmac.operators.cancellations import reason_counts
 from tarmac.operators.punctuality import (
     DEFAULT_MAX_DELAY,
+    DEFAULT_MIN_DELAY,
     delay_probability,
+    delayed_expr,
     on_schedule_expr,
     on_schedule_probability,
 )
@@ -29,6 +31,8 @@ from tarmac.operators.taxi import avg_taxi, avg_taxi_as_coded
 ON_SCHEDULE = "on_schedule"
 TAXI = "taxi"
 CANCELLATION = "cancellation"
+DELAY = "delay"
+TAXI_AS_CODED = "taxi_as_coded"
 
 # Messages for a report with nothing to show.
 EMPTY_MESSAGES = [
@@ -87,7 +91,8 @@ def top_cancellation_reason(flights: DataFrame) -> DataFrame:
     return top_one(reason_counts(flights), "reason", "n_cancelled")
 
 
-def all_reports(flights: DataFrame, k: int = 3, max_delay: int = DEFAULT_MAX_DELAY) -> DataFrame:
+def all_reports(flights: DataFrame, k: int = 3, max_delay: int = DEFAULT_MAX_DELAY,
+                include_as_coded: bool = False, min_delay: int = DEFAULT_MIN_DELAY) -> DataFrame:
     """``report, side, rank, key, value`` for all three questions.
 
     Every flight emits keyed partial counts for each report it feeds — its
@@ -96,9 +101,22 @@ def all_reports(flights: DataFrame, k: int = 3, max_delay: int = DEFAULT_MAX_DEL
     scanned once, partial sums are combined map-side, and one shuffle of
     partial sums carries all three reports.  Ranking then works on the
     aggregated keys only (carriers + airports + reasons).
+
+    With ``include_as_coded`` the same pass also yields the as-coded delay
+    report (``delay``) and taxi report (``taxi_as_coded``).
     """
     one = F.lit(1).cast("bigint")
     counted = F.col("cancelled") & F.col("cancellation_code").isNotNull()
+    as_coded = []
+    if include_as_coded:
+        as_coded = [
+            F.struct(F.lit(DELAY).alias("report"), F.col("carrier").alias("key"),
+                     delayed_expr(min_delay).cast("bigint").alias("num")),
+            F.struct(F.lit(TAXI_AS_CODED).alias("report"), F.col("origin").alias("key"),
+                     F.col("taxi_in").cast("bigint").alias("num")),
+            F.struct(F.lit(TAXI_AS_CODED).alias("report"), F.col("dest").alias("key"),
+                     F.col("taxi_out").cast("bigint").alias("num")),
+        ]
     contributions = F.array(
         F.struct(F.lit(ON_SCHEDULE).alias("report"),
                  F.when(F.col("arr_delay").isNotNull(), F.col("carrier")).alias("key"),
@@ -110,14 +128,17 @@ def all_reports(flights: DataFrame, k: int = 3, max_delay: int = DEFAULT_MAX_DEL
         F.struct(F.lit(CANCELLATION).alias("report"),
                  F.when(counted, reason_label("cancellation_code")).alias("key"),
                  one.alias("num")),
+        *as_coded,
     )
-    used = F.filter(contributions, lambda c: c["key"].isNotNull() & c["num"].isNotNull())
+    # The as-coded taxi rule counts unmeasured movements in the denominator.
+    used = F.filter(contributions, lambda c: c["key"].isNotNull()
+                    & (c["num"].isNotNull() | (c["report"] == F.lit(TAXI_AS_CODED))))
     totals = (flights.select(F.inline(used))
               .groupBy("report", "key")
               .agg(F.sum("num").alias("num"), F.count(F.lit(1)).alias("den")))
     metric = F.when(F.col("report") == F.lit(CANCELLATION), F.col("num").cast("double")) \
               .otherwise(F.col("num") / F.col("den"))
-    scored = totals.select("report", "key", metric.alias("value"))
+    scored = totals.select("report", "key", metric.alias("value")).where(F.col("value").isNotNull())
     hi = Window.partitionBy("report").orderBy(F.col("value").desc(), F.col("key").asc())
     lo = Window.partitionBy("report").orderBy(F.col("value").asc(), F.col("key").desc())
     limit = F.when(F.col("report") == F.lit(CANCELLATION), F.lit(1)).otherwise(F.lit(k))
@@ -154,8 +175,16 @@ SECTION_HEADINGS = {
     (CANCELLATION, HIGHEST): "Most common cancellation reason",
 }
 
+# Headings of the as-coded reports, written when they are requested.
+AS_CODED_HEADINGS = {
+    (DELAY, HIGHEST): "Carriers most often delayed by 10 minutes or more",
+    (DELAY, LOWEST): "Carriers least often delayed by 10 minutes or more",
+    (TAXI_AS_CODED, HIGHEST): "Airports with the longest taxi time per movement (as coded)",
+    (TAXI_AS_CODED, LOWEST): "Airports with the shortest taxi time per movement (as coded)",
+}
+
 
-def text_report_lines(spark, reports: DataFrame) -> DataFrame:
+def text_report_lines(spark, reports: DataFrame, headings: dict | None = None) -> DataFrame:
     """``report, line_no, line``: each report as the lines of its text file.
 
     A heading opens each section (``highest`` then ``lowest``; one section for
@@ -163,8 +192,9 @@ def text_report_lines(spark, reports: DataFrame) -> DataFrame:
     Headings are written even when a report is empty.  Reports are bounded
     (2k + 1 ranked rows in all), so the line numbering window is tiny.
     """
+    headings = SECTION_HEADINGS if headings is None else headings
     heads = spark.createDataFrame(
-        [(r, s, 0 if s == HIGHEST else 1, h) for (r, s), h in SECTION_HEADINGS.items()],
+        [(r, s, 0 if s == HIGHEST else 1, h) for (r, s), h in headings.items()],
         "report STRING, side STRING, section INT, line STRING")
     entries = reports.select(
         "report", "side", F.when(F.col("side") == F.lit(HIGHEST), 0).otherwise(1).alias("section"),

@@ -60,3 +60,13 @@ def test_reports_from_landed_lines_and_ingest_once(spark, data_dir, scratch):
     main(["ingest", "--landing", lines, "--table", table, "--checkpoint", ckpt, "--once"])
     from tarmac.sources.lines import parse_flight_lines, read_landed_lines
     assert spark.read.parquet(table).count() == parse_flight_lines(read_landed_lines(spark, lines)).count()
+
+
+def test_reports_with_as_coded_variants(spark, data_dir, scratch):
+    rows = os.path.join(data_dir, "sf0.001", "ontime_rows.parquet")
+    out = os.path.join(scratch, "out")
+    main(["reports", "--rows", rows, "--out", out, "--text", "--as-coded"])
+    folders = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "reports", "report=*")))
+    assert folders == ["report=cancellation", "report=delay", "report=on_schedule", "report=taxi",
+                       "report=taxi_as_coded"]
+    assert len(glob.glob(os.path.join(out, "text", "*", "part-*"))) == 5

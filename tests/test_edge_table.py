@@ -119,3 +119,19 @@ def test_named_building_blocks(spark, edge_raw):
     assert [r.airport for r in bottom_k(means, "airport", "avg_minutes", 2).orderBy("rank").collect()] == ["CYS", "BFF"]
     assert empty_result_notice(means, "none").count() == 0
     assert [r.message for r in empty_result_notice(means.where("false"), "none").collect()] == ["none"]
+
+
+def test_all_reports_with_as_coded_variants(spark, edge_raw, data_dir):
+    import os
+
+    from tarmac.sources.archives import read_archive_rows
+    for f in (flight_view(edge_raw),
+              flight_view(read_archive_rows(spark, os.path.join(data_dir, "sf0.01", "ontime_rows.parquet")))):
+        got = {(r.report, r.side, r["rank"]): (r.key, r.value) for r in all_reports(f, include_as_coded=True).collect()}
+        want = {k: v for k, v in {(r.report, r.side, r["rank"]): (r.key, r.value)
+                                  for r in all_reports(f).collect()}.items()}
+        for r in delay_report(f).collect():
+            want[("delay", r.side, r["rank"])] = (r.carrier, r.probability)
+        for r in taxi_report_as_coded(f).collect():
+            want[("taxi_as_coded", r.side, r["rank"])] = (r.airport, r.avg_minutes)
+        assert got == want
