@@ -16,7 +16,8 @@ progress in a checkpoint folder, so a stopped job resumes where it left off:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,47 @@ def file_arrivals(lines: DataFrame) -> DataFrame:
                     "first_received", "last_received"))
 
 
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings only while a query starts.
+
+    A streaming query copies the session's settings when it starts, and
+    records its state layout (state partitions, state store provider) in its
+    checkpoint, so these settings stay with the query across restarts while
+    the session keeps its own.
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _state_partitions(spark: SparkSession, requested: int | None) -> int:
+    """State partitions of a running aggregate keyed by a bounded set
+    (carriers, airports, reasons, files): one per core of the cluster, never
+    more than the session's shuffle partitions.  Each micro-batch commits
+    every state partition, so hundreds of nearly empty ones cost more than
+    they hold."""
+    if requested:
+        return int(requested)
+    current = int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        cores = current
+    return max(1, min(current, cores))
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -105,7 +147,8 @@ def start_flights_ingest(spark: SparkSession, landing: str, table_path: str, che
 
 def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, available_now: bool, interval: str,
                      finish: Callable[[DataFrame], DataFrame] | None = None,
-                     single_file: bool = False) -> StreamingQuery:
+                     single_file: bool = False, state_partitions: int | None = None,
+                     settings: dict[str, str] | None = None) -> StreamingQuery:
     """Keep ``result`` (a streaming aggregate) current at ``out_path``.
 
     Each micro-batch receives the complete current result and replaces the
@@ -130,7 +173,10 @@ def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, availabl
 
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
-    return _trigger(writer, available_now, interval).start()
+    spark = result.sparkSession
+    conf = {SHUFFLE_PARTITIONS_KEY: str(_state_partitions(spark, state_partitions)), **(settings or {})}
+    with _starting_with(spark, conf):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_running_on_schedule(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
@@ -181,10 +227,5 @@ def start_file_arrivals(spark: SparkSession, landing: str, out_path: str, checkp
     is set only around ``start`` and the session's own setting is restored.
     """
     arrivals = file_arrivals(read_landed_lines_stream(spark, landing))
-    if spark.conf.get(STATE_PROVIDER_KEY, None):
-        return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval)
-    spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    try:
-        return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval)
-    finally:
-        spark.conf.unset(STATE_PROVIDER_KEY)
+    settings = {} if spark.conf.get(STATE_PROVIDER_KEY, None) else {STATE_PROVIDER_KEY: ROCKSDB_PROVIDER}
+    return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval, settings=settings)
