@@ -115,12 +115,16 @@ def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
                 spark.conf.set(k, v)
 
 
-def _state_partitions(spark: SparkSession, requested: int | None) -> int:
-    """State partitions of a running aggregate keyed by a bounded set
-    (carriers, airports, reasons, files): one per core of the cluster, never
-    more than the session's shuffle partitions.  Each micro-batch commits
-    every state partition, so hundreds of nearly empty ones cost more than
-    they hold."""
+# State partitions for aggregates over a small key set (carriers, airports,
+# reasons): a few thousand keys fit in a handful of partitions.
+SMALL_STATE_PARTITIONS = 64
+
+
+def _state_partitions(spark: SparkSession, requested: int | None, cap: int | None = None) -> int:
+    """State partitions of a running aggregate: one per core of the cluster,
+    never more than the session's shuffle partitions nor ``cap``.  Each
+    micro-batch commits every state partition, so hundreds of nearly empty
+    ones cost more than they hold."""
     if requested:
         return int(requested)
     current = int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
@@ -128,7 +132,7 @@ def _state_partitions(spark: SparkSession, requested: int | None) -> int:
         cores = spark.sparkContext.defaultParallelism
     except Exception:
         cores = current
-    return max(1, min(current, cores))
+    return max(1, min(current, cores, cap or current))
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -148,7 +152,8 @@ def start_flights_ingest(spark: SparkSession, landing: str, table_path: str, che
 def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, available_now: bool, interval: str,
                      finish: Callable[[DataFrame], DataFrame] | None = None,
                      single_file: bool = False, state_partitions: int | None = None,
-                     settings: dict[str, str] | None = None) -> StreamingQuery:
+                     settings: dict[str, str] | None = None,
+                     state_cap: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
     """Keep ``result`` (a streaming aggregate) current at ``out_path``.
 
     Each micro-batch receives the complete current result and replaces the
@@ -174,7 +179,7 @@ def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, availabl
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     spark = result.sparkSession
-    conf = {SHUFFLE_PARTITIONS_KEY: str(_state_partitions(spark, state_partitions)), **(settings or {})}
+    conf = {SHUFFLE_PARTITIONS_KEY: str(_state_partitions(spark, state_partitions, state_cap)), **(settings or {})}
     with _starting_with(spark, conf):
         return _trigger(writer, available_now, interval).start()
 
@@ -228,4 +233,5 @@ def start_file_arrivals(spark: SparkSession, landing: str, out_path: str, checkp
     """
     arrivals = file_arrivals(read_landed_lines_stream(spark, landing))
     settings = {} if spark.conf.get(STATE_PROVIDER_KEY, None) else {STATE_PROVIDER_KEY: ROCKSDB_PROVIDER}
-    return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval, settings=settings)
+    return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval, settings=settings,
+                            state_cap=None)
