@@ -61,3 +61,13 @@ def test_core_reports_scan_once(spark, folder, report):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan parquet") == 1
     assert "Python" not in plan and "Join" not in plan
+
+
+def test_min_sample_reports_with_threshold_one_equal_the_plain_reports(spark, folder):
+    flights = flight_view(read_archive_rows(spark, os.path.join(folder, "ontime_rows.parquet")))
+    plain = {tuple(r) for r in reports.on_schedule_report(flights).collect()}
+    thresholded = reports.on_schedule_report_min_flights(flights, min_measured=1).drop("n_measured")
+    assert {tuple(r) for r in thresholded.collect()} == plain
+    plain_taxi = {tuple(r) for r in reports.taxi_report(flights).collect()}
+    thresholded_taxi = reports.taxi_report_min_movements(flights, min_measured=1).drop("n_measured")
+    assert {tuple(r) for r in thresholded_taxi.collect()} == plain_taxi
