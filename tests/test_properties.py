@@ -55,3 +55,23 @@ def test_extremes_match_brute_force(spark, metrics, k):
     assert got == brute_extremes(metrics.items(), k)
     by_year = extremes(df.withColumn("y", F.lit(1)), "key", "m", k, by=["y"]).select("side", "rank", "key", "m")
     assert sorted(tuple(r) for r in by_year.collect()) == got
+
+
+REASON_BY_CODE = {"A": "carrier", "B": "weather", "C": "NAS", "D": "security"}
+codes = st.one_of(st.none(), st.sampled_from(["A", "B", "C", "D", "", "NA", "E", "a", " B", "na"]))
+flags = st.one_of(st.none(), st.sampled_from(["1", "0", "true", " 1"]))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(flags, codes), min_size=0, max_size=30))
+def test_reason_counts_match_brute_force(spark, pairs):
+    from collections import Counter
+
+    from tarmac.operators.cancellations import reason_counts
+    from tarmac.operators.cleaning import flight_view
+    from tests.conftest import raw_rows
+
+    rows = raw_rows(spark, [{"cancelled": f, "cancellation_code": c} for f, c in pairs])
+    got = {r.reason: r.n_cancelled for r in reason_counts(flight_view(rows)).collect()}
+    want = Counter(REASON_BY_CODE.get(c, "no reason given") for f, c in pairs if f == "1" and c != "NA")
+    assert got == dict(want)
