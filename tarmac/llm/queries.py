@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.leaks import benchmark_hits
+from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
+from tarmac.llm.quality import quality_rules
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +25,25 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     earlier document has are removed."""
     left = remove_repeated_passages(_documents(spark, tables_dir))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand in 13-word runs of a benchmark item;
+    a twentieth of its words makes a document contaminated."""
+    hits = benchmark_hits(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return hits.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their five-word shingles; the
+    smallest id of each group is kept."""
+    return near_duplicates(_documents(spark, tables_dir)).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def line_frequency_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of each document, and whether it passes the rules once
+    lines common to its source are set aside."""
+    return quality_rules(_documents(spark, tables_dir))

@@ -56,8 +56,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWER, _INVERSE
 
 
-def _codes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit code per word: a polynomial of its bytes, from prefix sums.
+def codes_between(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit code of the bytes in each of some ranges, which are in order and
+    do not overlap: a polynomial, from prefix sums.
 
     Works through the bytes in segments, so a very long text needs no more
     than its own size again.
@@ -76,6 +77,12 @@ def _codes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def totals(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` between consecutive ``edges``."""
+    running = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
+    return np.diff(running[edges])
+
+
 class Words:
     """The words of a run of texts.
 
@@ -98,7 +105,7 @@ class Words:
         self.first = np.searchsorted(self.begin, offsets)
         self.count = np.diff(self.first)
         self.text = np.repeat(np.arange(len(offsets) - 1), self.count)
-        self.code = _codes(data, self.begin, self.end)
+        self.code = codes_between(data, self.begin, self.end)
 
     def runs(self, length: int, seed: int = 0) -> np.ndarray:
         """A code for the ``length`` words starting at each word.
@@ -113,6 +120,14 @@ class Words:
             out[:m] = out[:m] * factor + self.code[k : k + m]
         return mix(out + np.uint64(length))
 
+    def run_at(self, start: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
+        """The codes of :meth:`runs` at some words only."""
+        out = np.zeros(len(start), np.uint64)
+        factor = np.uint64(0x9FB21C651E98DF25 + 2 * seed)
+        for k in range(length):
+            out = out * factor + self.code[start + k]
+        return mix(out + np.uint64(length))
+
     def fits(self, length: int) -> np.ndarray:
         """Whether the ``length`` words starting at each word are all in its text."""
         return np.arange(len(self.code)) + length <= self.first[self.text + 1]
