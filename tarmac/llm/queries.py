@@ -7,6 +7,8 @@ lists that would be too long to compare by eye.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tarmac.llm.leaks import benchmark_hits
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.quality import quality_rules
+from tarmac.llm.tables import own_dir
+from tarmac.llm.token_files import read_token_files, write_token_files
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +51,13 @@ def line_frequency_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of each document, and whether it passes the rules once
     lines common to its source are set aside."""
     return quality_rules(_documents(spark, tables_dir))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents to token files in the shared folder and read their
+    places and checksums back.  ``tokenizer_dir`` defaults to the environment's
+    ``TOKENIZER_DIR``; id 2 ends a document."""
+    folder = own_dir(spark, "tokens")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(_documents(spark, tables_dir), tokenizer, folder, end_id=2)
+    return read_token_files(spark, folder)
