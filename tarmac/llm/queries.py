@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.chat import format_conversations, read_back
 from tarmac.llm.leaks import benchmark_hits
+from tarmac.llm.mixing import mix_sources
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.quality import quality_rules
@@ -61,3 +63,18 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(_documents(spark, tables_dir), tokenizer, folder, end_id=2)
     return read_token_files(spark, folder)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words the training mix takes from each document, with sources weighted
+    5, 2, 1 in turn and no document taken more than twice."""
+    return mix_sources(_documents(spark, tables_dir))
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations and describe what a reader gets back."""
+    turn = F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n")))
+    return read_back(format_conversations(conversations)).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turn, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
