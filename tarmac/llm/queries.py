@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.chat import format_conversations, read_back
 from tarmac.llm.leaks import benchmark_hits
+from tarmac.llm.licences import licence_notices
 from tarmac.llm.mixing import mix_sources
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
@@ -78,3 +79,8 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turn, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document, with their labels."""
+    return licence_notices(_documents(spark, tables_dir))
