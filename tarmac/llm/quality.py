@@ -141,3 +141,38 @@ def quality_rules(docs: DataFrame, share: float = 0.05, least: int = 20, least_l
             .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_common_words") >= least_left * F.col("n_words")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_common_words", "base_failed", "kept"))
+
+
+def clean_documents(docs: DataFrame, share: float = 0.05, least: int = 20, least_left: float = 0.3) -> DataFrame:
+    """The documents that pass :func:`quality_rules`, without the lines common
+    to their source.  Columns are unchanged (``n_chars``, where there is one,
+    follows the text)."""
+
+    @F.arrow_udf("text STRING, kept BOOLEAN")
+    def clean(column: pa.Array, common: pa.Array) -> pa.Array:
+        texts, kept = [], []
+        for rows, words in chunks(column):
+            lines, repeated = Lines(words), _repeated_words(words)
+            edges = np.searchsorted(lines.text, np.arange(len(words.count) + 1))
+            for k, n in enumerate(words.count):
+                own = slice(edges[k], edges[k + 1])
+                listed = common[rows.start + k].values
+                gone = np.isin(lines.code[own].view(np.int64), listed.to_numpy()) if listed is not None else np.zeros(edges[k + 1] - edges[k], bool)
+                lost = int((lines.high[own] - lines.low[own])[gone].sum())
+                kept.append(bool(n >= 10 and 100 * repeated[k] <= 20 * n and n - lost >= least_left * n))
+                at, parts = int(words.offsets[k]), []
+                for begin, end in zip(lines.begin[own][gone].tolist(), lines.end[own][gone].tolist()):
+                    parts.append(words.data[at:begin].tobytes())
+                    at = min(end + 1, int(words.offsets[k + 1]))
+                texts.append(b"".join([*parts, words.data[at : words.offsets[k + 1]].tobytes()]).decode())
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(kept, pa.bool_())], ["text", "kept"])
+
+    lines = saved(docs.select(F.col("source").alias("host"), measured("text")["lines"].alias("lines")), "lines")
+    common = saved(common_lines(lines, share, least), "common-lines")
+    rows = (docs.select(F.struct("*").alias("row"), F.col("source").alias("from"))
+            .join(common, F.col("from").eqNullSafe(F.col("host")), "left")
+            .select("row", clean("row.text", "common").alias("cleaned")).filter("cleaned.kept"))
+    new = {"text": F.col("cleaned.text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("cleaned.text").cast(docs.schema["n_chars"].dataType)
+    return rows.select([new.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns])

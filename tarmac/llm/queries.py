@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.chat import format_conversations, read_back
@@ -18,7 +18,9 @@ from tarmac.llm.licences import licence_notices
 from tarmac.llm.mixing import mix_sources
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
+from tarmac.llm.personal_data import personal_data
 from tarmac.llm.quality import quality_rules
+from tarmac.llm.resampling import resample
 from tarmac.llm.tables import own_dir
 from tarmac.llm.token_files import read_token_files, write_token_files
 
@@ -84,3 +86,25 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices of each document, with their labels."""
     return licence_notices(_documents(spark, tables_dir))
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and every span as
+    ``kind:begin:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["begin"], x["stop"])), ",")
+
+    found = personal_data(_documents(spark, tables_dir))
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn to resemble those labelled good and not toxic, as many
+    as their share among all labelled ones."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    wanted = labels.filter("quality IS NOT NULL AND toxic IS NOT NULL").agg(F.avg(good.cast("double"))).first()[0]
+    return resample(_documents(spark, tables_dir), labels.filter(good).select("doc_id"), share=wanted or 0.0)
