@@ -16,7 +16,6 @@ knowing the others.  Parts can be memory-mapped.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,64 +27,82 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from tarmac.llm.tables import small_batches
+from tarmac.llm.words import codes_between, text_bytes, totals
+
 NO_ID = -(1 << 63)
-KNOWN_WORDS = 1 << 20
-# Between a letter and one of these signs, and between a single line break and a
-# letter, byte-level BPE never merges.
-_JOINT = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[.,;:!?%$&*#|\n])|(?<=\S\n)(?=[A-Za-z])")
+KNOWN_PIECES = 1 << 18
+CHUNK_BYTES = 1 << 20
+
+_BYTE = np.arange(256)
+_LETTER = ((_BYTE | 0x20) >= 0x61) & ((_BYTE | 0x20) <= 0x7A)
+_SIGN = np.isin(_BYTE, list(b".,;:!?%$&*#|\n"))
+# First bytes of characters that are surely no white space.
+_SOLID = ((_BYTE > 0x20) & (_BYTE < 0x7F)) | ((_BYTE >= 0xC3) & (_BYTE <= 0xDF))
+_SEEN = (_BYTE > 0x20) & (_BYTE < 0x7F)
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of pieces that a byte-level BPE tokenizer encodes apart.
+
+    It never joins a blank to what stands before it, a letter to a sign after
+    it, or a single line break to its neighbours.  A cut is made only where the
+    bytes around prove such a place, so runs of white space stay whole.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    cut[1:-1] = _LETTER[before] & _SIGN[after]
+    cut[1:-1] |= (after == 0x20) & _SEEN[before]
+    cut[1:-2] |= (after[:-1] == 0x20) & _SOLID[after[1:]]
+    cut[2:-1] |= (before[1:] == 0x0A) & _SEEN[before[:-1]] & _SOLID[after[1:]]
+    cut[offsets] = True
+    at = np.flatnonzero(cut)
+    return at[:-1], at[1:]
 
 
-class WordEncoder:
-    """A byte-level BPE tokenizer that encodes each word once.
+class PieceEncoder:
+    """A byte-level BPE tokenizer that encodes each piece of text once.
 
-    Such a tokenizer starts a new piece at every blank before a word, so a
-    text's ids are those of its words in a row.  Texts with runs of white
-    space, where this doesn't hold, are encoded whole.  Strings of special
-    tokens inside a text are ordinary text.
+    Strings of special tokens inside a text are ordinary text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes | None] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as packed integers."""
-        split = [text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        gaps = [[k for k, ids in enumerate(own) if ids is None] if None in own else [] for own in found]
-        new = self._words({words[k] for words, own in zip(split, gaps) for k in own})
-        out = []
-        for text, words, ids, own in zip(texts, split, found, gaps):
-            for k in own:
-                ids[k] = new[words[k]]
-            out.append(self._whole([text])[0] if own and None in ids else b"".join(ids))
-        return out
-
-    def _words(self, words: set[str]) -> dict[str, bytes | None]:
-        """The ids of words not yet known; None where a blank comes first."""
-        cut = {word: _JOINT.split(word) for word in words if not (word[1:2].isspace() or word == " ")}
-        pieces = list(set().union(*cut.values()).difference(self.known))
-        found = dict(zip(pieces, self._whole(pieces)))
-        for word, parts in cut.items():
-            if len(parts) > 1:
-                found[word] = b"".join([found[x] if x in found else self.known[x] for x in parts])
-        if len(self.known) < KNOWN_WORDS:
-            self.known.update(found)
-        return found | dict.fromkeys(words - cut.keys())
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def encoder(path: str) -> WordEncoder:
-    """This process's encoder for a tokenizer file; its words last over tasks."""
+        self.known: dict[int, bytes] = {}
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each with the end id, and their numbers."""
+        begin, end = pieces(data, offsets)
+        codes, first, which = np.unique(codes_between(data, begin, end), return_index=True, return_inverse=True)
+        found = list(map(self.known.get, codes.tolist()))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        texts = [data[b:e].tobytes().decode() for b, e in zip(begin[first[new]].tolist(), end[first[new]].tolist())]
+        for k, own in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found[k] = np.array(own.ids, self.dtype).tobytes()
+        if len(self.known) < KNOWN_PIECES:
+            self.known.update(zip(codes[new].tolist(), [found[k] for k in new]))
+
+        # Each piece's ids are copied from where they stand in ``own``.
+        own = np.frombuffer(b"".join(found) + np.array([end_id], self.dtype).tobytes(), self.dtype)
+        size = np.append(np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize, 1)
+        start = np.cumsum(size) - size
+        last = np.searchsorted(begin, offsets[1:])
+        order = np.insert(which, last, len(found))
+        n = size[order]
+        ids = own[np.repeat(start[order] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+        edges = np.concatenate(([0], last + np.arange(1, len(last) + 1)))
+        return ids, totals(n, edges)
+
+
+_encoders: dict[str, PieceEncoder] = {}
+
+
+def encoder(path: str) -> PieceEncoder:
+    """This process's encoder for a tokenizer file; its pieces last over tasks."""
     if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
+        _encoders[path] = PieceEncoder(path)
     return _encoders[path]
 
 
@@ -112,33 +129,37 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
 
         part = TaskContext.get().partitionId()
         coder = encoder(tokenizer)
-        end = np.array([end_id], coder.dtype).tobytes()
         store, path = _store(folder)
         store.create_dir(path)
         own = f"{path}/{uuid.uuid4().hex}"
         ids, sizes = [], []
         out = None
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                some = batch.slice(k, 256)
-                out = out or store.open_output_stream(f"{own}.bin")
-                for tokens in coder.encode(some.column(1).fill_null("").to_pylist()):
-                    out.write(tokens + end)
-                    sizes.append(len(tokens) // coder.dtype.itemsize + 1)
-                ids.append(some.column(0).fill_null(NO_ID).to_numpy())
+            data, offsets = text_bytes(batch.column(1))
+            out = out or store.open_output_stream(f"{own}.bin")
+            ids.append(batch.column(0).fill_null(NO_ID).to_numpy())
+            i = 0
+            while i < len(batch):
+                j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + CHUNK_BYTES, side="right")) - 1)
+                tokens, n = coder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], end_id)
+                out.write(tokens.tobytes())
+                sizes.append(n)
+                i = j
         if out is None:
             return
         out.close()
+        sizes = np.concatenate(sizes)
         for kind, values in (("idx", np.concatenate(([0], np.cumsum(sizes)))), ("doc", np.concatenate(ids))):
             with store.open_output_stream(f"{own}.{kind}") as file:
                 file.write(values.astype("<i8").tobytes())
         for kind in ("bin", "idx", "doc"):
             store.move(f"{own}.{kind}", f"{path}/{part:05d}.{kind}")
         yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([len(sizes)]), pa.array([sum(sizes)]), pa.array([coder.dtype.itemsize], pa.int32())],
+            [pa.array([part], pa.int32()), pa.array([len(sizes)]), pa.array([int(sizes.sum())]), pa.array([coder.dtype.itemsize], pa.int32())],
             ["part", "n_docs", "n_tokens", "width"])
 
     spark = docs.sparkSession
+    small_batches(spark)
     parts = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
              .mapInArrow(write, "part INT, n_docs BIGINT, n_tokens BIGINT, width INT").collect())
     parts.sort()
