@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import saved
+from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import PLAIN, Words, chunks, lists, signed
 
 SHINGLE = 5
@@ -149,6 +149,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, bloc
     runs, each small enough to broadcast; a larger benchmark takes more
     blocks, not more memory.
     """
+    small_batches(docs.sparkSession)
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
     runs = windows.select("size", "code", "more", "shingles").dropDuplicates(["size", "code", "more"])
     blocks = max(1, -(-runs.count() // block_windows))

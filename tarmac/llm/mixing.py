@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import saved
+from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -116,6 +116,7 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
                 out.append(words.data[begin : words.end[last]].tobytes().decode())
         return pa.array(out, pa.string())
 
+    small_batches(docs.sparkSession)
     taken = mix_sources(docs, **options).filter("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
     mixed = (docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
              .withColumn("n", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)))

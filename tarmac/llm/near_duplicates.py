@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
-from tarmac.llm.tables import saved
+from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import chunks, lists, mix, signed
 
 BINS = 128
@@ -137,6 +137,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_
     and ``block_documents`` documents.  A pair at exactly 85 hundredths shares no bucket about once in two million
     pairs; more similar pairs are missed less often still.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed_docs = saved(_signatures(docs, shingle), "signatures")
     same = ["set1", "set2", "n_shingles"]

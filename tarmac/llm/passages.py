@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import saved
+from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import Words, chunks, signed
 
 SLICE_CELLS = 1 << 21
@@ -157,6 +157,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, cells: int = 1 <
     fewer than about four cells per hundred words more windows are grouped
     than needed, and the result stays the same.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     starts = saved(repeated_windows(docs, window, cells), "repeated-windows")
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import saved
+from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import LOWER, Words, chunks, codes_between, lists, mix, signed, totals
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -131,6 +131,7 @@ def quality_rules(docs: DataFrame, share: float = 0.05, least: int = 20, least_l
     source of their own.  Every row is judged by itself, repeated ids too, and
     other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     known = saved(docs.select("doc_id", F.col("source").alias("host"), measured("text").alias("m")).select("doc_id", "host", "m.*"), "measures")
     common = saved(common_lines(known.select("host", "lines"), share, least), "common-lines")
     in_common = F.aggregate(
@@ -167,6 +168,7 @@ def clean_documents(docs: DataFrame, share: float = 0.05, least: int = 20, least
                 texts.append(b"".join([*parts, words.data[at : words.offsets[k + 1]].tobytes()]).decode())
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(kept, pa.bool_())], ["text", "kept"])
 
+    small_batches(docs.sparkSession)
     lines = saved(docs.select(F.col("source").alias("host"), measured("text")["lines"].alias("lines")), "lines")
     common = saved(common_lines(lines, share, least), "common-lines")
     rows = (docs.select(F.struct("*").alias("row"), F.col("source").alias("from"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import saved
+from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import Words, chunks
 
 SEED = 11
@@ -96,6 +96,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, buckets: int = 1
     are all kept.  Without a target all weights follow the smoothing alone.
     Other columns are ignored.
     """
+    small_batches(docs.sparkSession)
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, target, buckets, examples))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,16 @@ def _remove(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks a few megabytes at a time.
+
+    Spark's own limit of 64 MB per batch is held several times over, in the
+    executor and in each of its Python workers.
+    """
+    name, limit = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+    spark.conf.set(name, str(limit))
+
+
 def own_dir(spark: SparkSession, name: str) -> str:
     """A new shared folder that is removed when the process ends."""
     path = fresh_dir(spark, name)

@@ -18,8 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
-SEGMENT_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
+SEGMENT_BYTES = 1 << 18
 
 _BYTE = np.arange(256)
 SPACED = ~((_BYTE == 0x20) | ((_BYTE >= 0x09) & (_BYTE <= 0x0D)))
@@ -147,7 +147,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(column: pa.Array, rule: np.ndarray = SPACED, lower: bool = False) -> Iterator[tuple[slice, Words]]:
-    """Words of a string column, about a megabyte of text at a time.
+    """Words of a string column, a part of the column at a time.
 
     Yields the rows a chunk covers and their words; a text is never cut.
     """
