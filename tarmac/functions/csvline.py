@@ -2,8 +2,8 @@
 
 The split runs as built-in expressions: a plain comma split for lines
 without a double quote (nearly all of them), and a quote-aware split only
-for lines that hold one.  A comma is a separator when an even number of
-double quotes follows it on the line, i.e. when it is outside quotes.
+for lines that hold one.  Quotes are paired from the left; a comma between
+two of a pair belongs to the field.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ RAW_FIELDS = [
     "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
 ]
 
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# One field after its comma: text and quoted parts; an unpaired quote runs to
+# the end of the line.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def clean_line(line: str | Column) -> Column:
@@ -40,7 +42,7 @@ def split_csv_line(line: str | Column) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     plain = F.split(c, ",", -1)
     quoted = F.transform(
-        F.split(c, _COMMA_OUTSIDE_QUOTES, -1),
+        F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), F.lit(1)),
         lambda f: F.when(
             (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
             F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),

@@ -1,9 +1,8 @@
-"""Approximate statistics from mergeable sketches.
+"""Quantiles from mergeable sketches, and distinct counts.
 
-``percentile_approx`` (a quantile summary) and ``approx_count_distinct``
-(HyperLogLog++) are partial aggregates: each task builds a small sketch and
-only sketches cross the shuffle, so a hot key costs no more than a cold one.
-Counts next to them are exact.
+``percentile_approx`` is a partial aggregate: each task builds a small
+quantile summary and only summaries cross the shuffle, so a hot key costs no
+more than a cold one.  Distinct values are grouped first and then counted.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from tarmac.operators.taxi import DOCUMENTED, airport_movements
 
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of distinct-count estimates.
-DISTINCT_RSD = 0.01
 
 IGNORED_TAILS = ["", "NA", "0"]
 
@@ -41,19 +38,18 @@ def median_arr_delay(flights: DataFrame) -> DataFrame:
 
 
 def distinct_tails(flights: DataFrame) -> DataFrame:
-    """``carrier, n_flights, n_tails``: exact flights, estimated distinct aircraft."""
+    """``carrier, n_flights, n_tails``: flights and distinct aircraft.
+
+    Flights are first counted per aircraft, so a large carrier is combined
+    before the shuffle and every count is exact.
+    """
     tail = F.when(F.col("tail_num").isNotNull() & ~F.col("tail_num").isin(*IGNORED_TAILS), F.col("tail_num"))
-    return (flights.where(F.col("carrier").isNotNull()).groupBy("carrier")
-            .agg(F.count(F.lit(1)).alias("n_flights"),
-                 F.approx_count_distinct(tail, DISTINCT_RSD).alias("n_tails")))
+    return (flights.where(F.col("carrier").isNotNull()).groupBy("carrier", tail.alias("tail")).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("carrier").agg(F.sum("n").alias("n_flights"), F.count("tail").alias("n_tails")))
 
 
 def distinct_routes(flights: DataFrame) -> DataFrame:
-    """``carrier, flight_year, n_routes``: estimated distinct directed routes."""
-    rows = flights.where(F.col("carrier").isNotNull() & F.col("flight_year").isNotNull()
-                         & F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    # Length-prefixed text names each directed pair uniquely and hashes well
-    # (hashing a two-field struct collides noticeably more often).
-    route = F.concat(F.length("origin").cast("string"), F.lit(":"), F.col("origin"), F.col("dest"))
-    return (rows.groupBy("carrier", "flight_year")
-            .agg(F.approx_count_distinct(route, DISTINCT_RSD).alias("n_routes")))
+    """``carrier, flight_year, n_routes``: distinct directed routes."""
+    keys = ["carrier", "flight_year", "origin", "dest"]
+    return (flights.select(*keys).dropna().distinct()
+            .groupBy("carrier", "flight_year").agg(F.count(F.lit(1)).alias("n_routes")))

@@ -301,8 +301,9 @@ def run_all_reports(spark: SparkSession, flights: DataFrame, out_root: str, repo
     ``report`` builds the reports from the flights (default
     :func:`tarmac.plans.reports.all_reports`)."""
     build = report or reports.all_reports
-    save_reports(build(flights), out_root)
-    saved = spark.read.parquet(out_root)
+    answers = build(flights)
+    save_reports(answers, out_root)
+    saved = spark.read.schema(answers.schema).parquet(out_root)
     return saved.select(*reports.REPORT_COLUMNS)
 
 

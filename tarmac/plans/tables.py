@@ -44,9 +44,13 @@ def load_archive(spark: SparkSession, rows_path: str, table_path: str, year: int
 def load_archives(spark: SparkSession, rows_path: str, table_path: str, years: Iterable[int]) -> None:
     """Load several yearly archives in one job; each one's partition is
     replaced as a whole, exactly as if they were loaded one by one."""
-    rows = read_archive_rows(spark, rows_path, years=list(years))
-    flights = clean_flights(rows).select(*FLIGHT_COLUMNS)
+    years = list(years)
+    flights = clean_flights(read_archive_rows(spark, rows_path, years=years)).select(*FLIGHT_COLUMNS)
     replace_partitions(flights, table_path, [PARTITION_COLUMN])
+    # An archive without flights has no partition to replace the old one with.
+    loaded = {row[0] for row in flights.select(PARTITION_COLUMN).distinct().collect()}
+    for name in {archive_file_name(year) for year in years} - loaded:
+        save_table(flights.filter("false").drop(PARTITION_COLUMN), f"{table_path}/{PARTITION_COLUMN}={name}")
 
 
 def archive_years(spark: SparkSession, rows_path: str) -> list[int]:

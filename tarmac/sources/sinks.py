@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Replace everything at the path, whatever the session's own overwrite mode.
+WHOLE = ("partitionOverwriteMode", "static")
+
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing the previous run."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option(*WHOLE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -31,12 +34,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def save_report(report: DataFrame, path: str) -> None:
     """Save a bounded report (a few ranked rows) as one Parquet file."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.coalesce(1).write.mode("overwrite").option(*WHOLE).parquet(path)
 
 
 def save_reports(reports: DataFrame, root: str, by: str = "report") -> None:
     """Save several reports from one job, each in its own ``root/<by>=<name>`` folder."""
-    reports.write.mode("overwrite").partitionBy(by).parquet(root)
+    reports.write.mode("overwrite").option(*WHOLE).partitionBy(by).parquet(root)
 
 
 def write_text_lines(lines: DataFrame, path: str) -> None:
@@ -46,7 +49,7 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     partition holds them all.
     """
     (lines.repartition(1).sortWithinPartitions("line_no").select(F.col("line").alias("value"))
-          .write.mode("overwrite").text(path))
+          .write.mode("overwrite").option(*WHOLE).text(path))
 
 
 def write_text_reports(lines: DataFrame, root: str, by: str = "report") -> None:
@@ -58,4 +61,4 @@ def write_text_reports(lines: DataFrame, root: str, by: str = "report") -> None:
     """
     (lines.repartition(by).sortWithinPartitions(by, "line_no")
           .select(by, F.col("line").alias("value"))
-          .write.mode("overwrite").partitionBy(by).text(root))
+          .write.mode("overwrite").option(*WHOLE).partitionBy(by).text(root))

@@ -74,7 +74,7 @@ def late_lines(lines: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFrame
                   F.format_string("%04d-%02d-%02d", y, m, d))
     dated = p.select("line_id", "file_name", F.try_to_date(text, "yyyy-MM-dd").alias("flight_date"),
                      "received_at")
-    days = F.timestamp_diff("DAY", F.col("flight_date").cast("timestamp_ntz"), F.col("received_at")).cast("int")
+    days = F.datediff(F.col("received_at").cast("date"), "flight_date")
     return (dated.where(F.col("flight_date").isNotNull()).withColumn("days_late", days)
             .where(F.col("days_late") > after_days))
 
@@ -115,24 +115,11 @@ def _starting_with(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
                 spark.conf.set(k, v)
 
 
-# State partitions for aggregates over a small key set (carriers, airports,
-# reasons): a few thousand keys fit in a handful of partitions.
-SMALL_STATE_PARTITIONS = 64
-
-
-def _state_partitions(spark: SparkSession, requested: int | None, cap: int | None = None) -> int:
-    """State partitions of a running aggregate: one per core of the cluster,
-    never more than the session's shuffle partitions nor ``cap``.  Each
-    micro-batch commits every state partition, so hundreds of nearly empty
-    ones cost more than they hold."""
-    if requested:
-        return int(requested)
-    current = int(spark.conf.get(SHUFFLE_PARTITIONS_KEY))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        cores = current
-    return max(1, min(current, cores, cap or current))
+# Each micro-batch commits every state partition, and a query's checkpoint
+# keeps their number for good.  A few hold all carriers, airports or reasons;
+# state that grows with the number of files gets more.
+STATE_PARTITIONS = 8
+GROWING_STATE_PARTITIONS = 64
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -151,9 +138,8 @@ def start_flights_ingest(spark: SparkSession, landing: str, table_path: str, che
 
 def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, available_now: bool, interval: str,
                      finish: Callable[[DataFrame], DataFrame] | None = None,
-                     single_file: bool = False, state_partitions: int | None = None,
-                     settings: dict[str, str] | None = None,
-                     state_cap: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
+                     single_file: bool = False, state_partitions: int = STATE_PARTITIONS,
+                     settings: dict[str, str] | None = None) -> StreamingQuery:
     """Keep ``result`` (a streaming aggregate) current at ``out_path``.
 
     Each micro-batch receives the complete current result and replaces the
@@ -179,36 +165,44 @@ def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, availabl
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     spark = result.sparkSession
-    conf = {SHUFFLE_PARTITIONS_KEY: str(_state_partitions(spark, state_partitions, state_cap)), **(settings or {})}
+    conf = {SHUFFLE_PARTITIONS_KEY: str(state_partitions), **(settings or {})}
     with _starting_with(spark, conf):
         return _trigger(writer, available_now, interval).start()
 
 
 def start_running_on_schedule(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                              available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                              available_now: bool = False, interval: str = "1 minute",
+                              state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     flights = typed_line_flights(read_landed_lines_stream(spark, landing))
-    return _start_rewriting(on_schedule_probability(flights), out_path, checkpoint, available_now, interval)
+    return _start_rewriting(on_schedule_probability(flights), out_path, checkpoint, available_now, interval,
+                            state_partitions=state_partitions)
 
 
 def start_running_taxi(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                       available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                       available_now: bool = False, interval: str = "1 minute",
+                       state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     flights = typed_line_flights(read_landed_lines_stream(spark, landing))
-    return _start_rewriting(avg_taxi(flights), out_path, checkpoint, available_now, interval)
+    return _start_rewriting(avg_taxi(flights), out_path, checkpoint, available_now, interval,
+                            state_partitions=state_partitions)
 
 
 def start_running_cancellations(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                                available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                                available_now: bool = False, interval: str = "1 minute",
+                                state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     flights = typed_line_flights(read_landed_lines_stream(spark, landing))
-    return _start_rewriting(reason_counts(flights), out_path, checkpoint, available_now, interval)
+    return _start_rewriting(reason_counts(flights), out_path, checkpoint, available_now, interval,
+                            state_partitions=state_partitions)
 
 
 def start_extremes_report(spark: SparkSession, landing: str, out_path: str, checkpoint: str, k: int = 3,
-                          available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                          available_now: bool = False, interval: str = "1 minute",
+                          state_partitions: int = STATE_PARTITIONS) -> StreamingQuery:
     """Rewrite the on-schedule extremes each micro-batch from the running
     per-carrier counts (ranking runs on the bounded carrier aggregate)."""
     flights = typed_line_flights(read_landed_lines_stream(spark, landing))
     return _start_rewriting(on_schedule_probability(flights), out_path, checkpoint, available_now, interval,
-                            finish=lambda b: extremes(b, "carrier", "probability", k), single_file=True)
+                            finish=lambda b: extremes(b, "carrier", "probability", k), single_file=True,
+                            state_partitions=state_partitions)
 
 
 def start_late_lines(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
@@ -224,7 +218,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def start_file_arrivals(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
-                        available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                        available_now: bool = False, interval: str = "1 minute",
+                        state_partitions: int = GROWING_STATE_PARTITIONS) -> StreamingQuery:
     """Per-file counts grow with the number of drop files, so this query keeps
     its state in RocksDB (off the heap) unless the session names a provider.
 
@@ -234,4 +229,4 @@ def start_file_arrivals(spark: SparkSession, landing: str, out_path: str, checkp
     arrivals = file_arrivals(read_landed_lines_stream(spark, landing))
     settings = {} if spark.conf.get(STATE_PROVIDER_KEY, None) else {STATE_PROVIDER_KEY: ROCKSDB_PROVIDER}
     return _start_rewriting(arrivals, out_path, checkpoint, available_now, interval, settings=settings,
-                            state_cap=None)
+                            state_partitions=state_partitions)
