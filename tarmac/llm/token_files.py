@@ -32,7 +32,8 @@ from tarmac.llm.words import codes_between, text_bytes, totals
 
 NO_ID = -(1 << 63)
 KNOWN_PIECES = 1 << 18
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
+BATCH = 2048
 
 _BYTE = np.arange(256)
 _LETTER = ((_BYTE | 0x20) >= 0x61) & ((_BYTE | 0x20) <= 0x7A)
@@ -79,8 +80,9 @@ class PieceEncoder:
         found = list(map(self.known.get, codes.tolist()))
         new = [k for k, ids in enumerate(found) if ids is None]
         texts = [data[b:e].tobytes().decode() for b, e in zip(begin[first[new]].tolist(), end[first[new]].tolist())]
-        for k, own in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            found[k] = np.array(own.ids, self.dtype).tobytes()
+        for at in range(0, len(new), BATCH):
+            for k, own in zip(new[at : at + BATCH], self.tokenizer.encode_batch_fast(texts[at : at + BATCH], add_special_tokens=False)):
+                found[k] = np.array(own.ids, self.dtype).tobytes()
         if len(self.known) < KNOWN_PIECES:
             self.known.update(zip(codes[new].tolist(), [found[k] for k in new]))
 
@@ -96,16 +98,6 @@ class PieceEncoder:
         return ids, totals(n, edges)
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def encoder(path: str) -> PieceEncoder:
-    """This process's encoder for a tokenizer file; its pieces last over tasks."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
-
-
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
@@ -128,7 +120,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        coder = encoder(tokenizer)
+        coder = PieceEncoder(tokenizer)
         store, path = _store(folder)
         store.create_dir(path)
         own = f"{path}/{uuid.uuid4().hex}"
