@@ -1,13 +1,14 @@
-"""Quantiles from mergeable sketches, and distinct counts.
+"""Quantiles and distinct counts.
 
 ``percentile_approx`` is a partial aggregate: each task builds a small
 quantile summary and only summaries cross the shuffle, so a hot key costs no
-more than a cold one.  Distinct values are grouped first and then counted.
+more than a cold one.  Where a measure has few distinct values, counting those
+gives exact quantiles.  Distinct values are grouped first and then counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.taxi import DOCUMENTED, airport_movements
@@ -19,13 +20,24 @@ IGNORED_TAILS = ["", "NA", "0"]
 
 
 def taxi_quantiles(flights: DataFrame) -> DataFrame:
-    """``airport, n_measured, median_minutes, p90_minutes`` (documented pooling)."""
+    """``airport, n_measured, median_minutes, p90_minutes`` (documented pooling).
+
+    Taxi times are whole minutes with few distinct values, so movements are
+    counted per airport and minute first; a quantile is the smallest minute
+    whose running count reaches its share.
+    """
     moves = (airport_movements(flights, DOCUMENTED, keep=())
              .where(F.col("airport").isNotNull() & F.col("taxi_minutes").isNotNull()))
-    q = F.percentile_approx("taxi_minutes", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (moves.groupBy("airport").agg(F.count(F.lit(1)).alias("n_measured"), q.alias("q"))
-            .select("airport", "n_measured", F.col("q")[0].cast("int").alias("median_minutes"),
-                    F.col("q")[1].cast("int").alias("p90_minutes")))
+    airport = Window.partitionBy("airport")
+    counted = (moves.groupBy("airport", "taxi_minutes").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("up_to", F.sum("n").over(airport.orderBy("taxi_minutes")))
+               .withColumn("n_measured", F.sum("n").over(airport)))
+
+    def smallest(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("n_measured"), F.col("taxi_minutes"))).cast("int")
+
+    return counted.groupBy("airport").agg(F.max("n_measured").alias("n_measured"), smallest(50).alias("median_minutes"),
+                                          smallest(90).alias("p90_minutes"))
 
 
 def median_arr_delay(flights: DataFrame) -> DataFrame:

@@ -58,30 +58,21 @@ def failure_reason() -> Column:
 def row_quality(raw: DataFrame) -> DataFrame:
     """Per archive file: ``n_rows, n_header, n_short, n_bad_measure, n_repeated, n_late``.
 
-    All counts depend only on a row's content, so the rows are first grouped
-    by all 30 columns (identical rows collapse map-side, however many copies a
-    hot row has), and the per-file counts are sums over the distinct rows
-    weighted by their copies: one scan, one shuffle of distinct rows and a
-    small one of per-file partial sums.
+    Repeats come from :func:`duplicate_rows`; the other counts are one partial
+    aggregate per file.
     """
     header = is_header_year("year")
-    distinct_rows = raw.groupBy(*ALL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    flagged = distinct_rows.select(
-        "src_file", "copies", header.alias("h"),
-        (~header & is_short()).alias("s"),
-        (~header & has_bad_measure()).alias("b"),
-        (~header & is_late()).alias("l"),
-    )
-    w = F.col("copies")
-    zero = F.lit(0).cast("bigint")
-    return flagged.groupBy("src_file").agg(
-        F.sum(w).cast("bigint").alias("n_rows"),
-        F.sum(F.when(F.col("h"), w).otherwise(zero)).cast("bigint").alias("n_header"),
-        F.sum(F.when(F.col("s"), w).otherwise(zero)).cast("bigint").alias("n_short"),
-        F.sum(F.when(F.col("b"), w).otherwise(zero)).cast("bigint").alias("n_bad_measure"),
-        F.sum(F.when(~F.col("h"), w - 1).otherwise(zero)).cast("bigint").alias("n_repeated"),
-        F.sum(F.when(F.col("l"), w).otherwise(zero)).cast("bigint").alias("n_late"),
+    counts = raw.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(header).alias("n_header"),
+        F.count_if(~header & is_short()).alias("n_short"),
+        F.count_if(~header & has_bad_measure()).alias("n_bad_measure"),
+        F.count_if(~header & is_late()).alias("n_late"),
     )
+    repeats = duplicate_rows(raw).groupBy(F.col("src_file").alias("repeated_in")).agg(F.sum(F.col("copies") - 1).alias("n"))
+    return (counts.join(repeats, F.col("src_file").eqNullSafe(F.col("repeated_in")), "left")
+            .select("src_file", "n_rows", "n_header", "n_short", "n_bad_measure",
+                    F.coalesce("n", F.lit(0).cast("bigint")).alias("n_repeated"), "n_late"))
 
 
 def with_failure_reason(raw: DataFrame) -> DataFrame:
@@ -104,10 +95,15 @@ def passing_rows(raw: DataFrame) -> DataFrame:
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct non-header rows occurring two or more times, with ``copies``.
 
-    Grouping compares NULLs as equal and text exactly, which is byte-for-byte
-    equality of the rows.
+    Row hashes are counted first, and only rows whose hash repeats are grouped
+    by all their columns.  That grouping compares NULLs as equal and text
+    exactly, which is byte-for-byte equality of the rows.
     """
-    return (raw.where(~is_header_year("year")).groupBy(*ALL_COLUMNS)
+    # xxhash64 skips NULLs, so a marker keeps their place.
+    row_hash = F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in ALL_COLUMNS])
+    rows = raw.where(~is_header_year("year")).withColumn("row_hash", row_hash)
+    repeated = rows.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("row_hash")
+    return (rows.join(repeated, "row_hash", "left_semi").groupBy(*ALL_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
 
 
