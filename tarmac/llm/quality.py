@@ -168,6 +168,8 @@ def clean_documents(docs: DataFrame, share: float = 0.05, least: int = 20, least
                 texts.append(b"".join([*parts, words.data[at : words.offsets[k + 1]].tobytes()]).decode())
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(kept, pa.bool_())], ["text", "kept"])
 
+    # Else the filter below gets a cleaning pass, and Python workers, of its own.
+    clean = clean.asNondeterministic()
     small_batches(docs.sparkSession)
     lines = saved(docs.select(F.col("source").alias("host"), measured("text")["lines"].alias("lines")), "lines")
     common = saved(common_lines(lines, share, least), "common-lines")
