@@ -9,6 +9,7 @@
     python -m tarmac load     --rows ROWS --table TABLE --year 2004
     python -m tarmac quarantine --rows ROWS --out OUT
     python -m tarmac ingest   --landing DIR --table TABLE --checkpoint DIR [--once]
+    python -m tarmac watch REPORT --landing DIR --out OUT --checkpoint DIR [--once]
 
 ``reports`` answers the three questions in one job and saves each answer in
 its own ``OUT/reports/report=<name>`` folder, replacing the previous run;
@@ -105,6 +106,24 @@ def _ingest(args) -> None:
     query.awaitTermination()
 
 
+WATCHES = {
+    "on-schedule": "start_running_on_schedule",
+    "taxi": "start_running_taxi",
+    "cancellations": "start_running_cancellations",
+    "extremes": "start_extremes_report",
+    "late-lines": "start_late_lines",
+    "file-arrivals": "start_file_arrivals",
+}
+
+
+def _watch(args) -> None:
+    from tarmac.streaming import pipelines
+
+    start = getattr(pipelines, WATCHES[args.report])
+    query = start(_session(), args.landing, args.out, args.checkpoint, available_now=args.once, interval=args.interval)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tarmac", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -152,6 +171,15 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--interval", default="1 minute")
     i.set_defaults(func=_ingest)
 
+    w = sub.add_parser("watch", help="keep a report over landed lines current")
+    w.add_argument("report", choices=list(WATCHES))
+    w.add_argument("--landing", required=True)
+    w.add_argument("--out", required=True)
+    w.add_argument("--checkpoint", required=True)
+    w.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    w.add_argument("--interval", default="1 minute")
+    w.set_defaults(func=_watch)
+
     args = p.parse_args(argv)
     args.func(args)
 

@@ -30,8 +30,8 @@ def read_flights_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(path).select(*FLIGHT_COLUMNS)
 
 
-def load_archive(spark: SparkSession, rows_path: str, table_path: str, year: int) -> None:
-    """Load one yearly archive into the flights table, replacing its earlier load.
+def load_archive(spark: SparkSession, rows_path: str, table_path: str, year: int | str) -> None:
+    """Load one archive, given by year or file name, replacing its earlier load.
 
     Only that archive's rows are read (the ``src_file`` filter reaches the
     scan), and dynamic partition overwrite swaps its partition as a whole at
@@ -41,9 +41,10 @@ def load_archive(spark: SparkSession, rows_path: str, table_path: str, year: int
     load_archives(spark, rows_path, table_path, [year])
 
 
-def load_archives(spark: SparkSession, rows_path: str, table_path: str, years: Iterable[int]) -> None:
-    """Load several yearly archives in one job; each one's partition is
-    replaced as a whole, exactly as if they were loaded one by one."""
+def load_archives(spark: SparkSession, rows_path: str, table_path: str, years: Iterable[int | str]) -> None:
+    """Load several archives, given by year or file name, in one job; each
+    one's partition is replaced as a whole, exactly as if they were loaded one
+    by one."""
     years = list(years)
     flights = clean_flights(read_archive_rows(spark, rows_path, years=years)).select(*FLIGHT_COLUMNS)
     replace_partitions(flights, table_path, [PARTITION_COLUMN])
@@ -53,12 +54,7 @@ def load_archives(spark: SparkSession, rows_path: str, table_path: str, years: I
         save_table(flights.filter("false").drop(PARTITION_COLUMN), f"{table_path}/{PARTITION_COLUMN}={name}")
 
 
-def archive_years(spark: SparkSession, rows_path: str) -> list[int]:
-    """Years of the yearly archives present in the rows table (one per file)."""
-    names = [r[0] for r in spark.read.parquet(rows_path).select(PARTITION_COLUMN).distinct().collect()]
-    years = []
-    for n in names:
-        head = n[:4]
-        if head.isdigit() and n == archive_file_name(head):
-            years.append(int(head))
-    return sorted(years)
+def archive_names(spark: SparkSession, rows_path: str) -> list[str]:
+    """File names of all archives in the rows table, about one a year."""
+    names = spark.read.parquet(rows_path).select(PARTITION_COLUMN).dropna().distinct()
+    return sorted(row[0] for row in names.collect())

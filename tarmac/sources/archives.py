@@ -23,9 +23,9 @@ RAW_COLUMNS = ["src_file", *RAW_FIELDS]
 RAW_SCHEMA = ", ".join(f"{c} STRING" for c in RAW_COLUMNS)
 
 
-def archive_file_name(year: int | str) -> str:
-    """Name of the yearly archive holding a year's flights."""
-    return f"{year}.csv.bz2"
+def archive_file_name(archive: int | str) -> str:
+    """File name of an archive, given by its year or by that name itself."""
+    return f"{archive}.csv.bz2" if str(archive).isdigit() else str(archive)
 
 
 def read_archive_rows(spark: SparkSession, path: str, years: Iterable[int] | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ failed run never leaves a half-written table behind it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Replace everything at the path, whatever the session's own overwrite mode.
@@ -22,6 +22,12 @@ def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run has written and replaced."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay.
 

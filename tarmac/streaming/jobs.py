@@ -9,6 +9,8 @@ doubling a line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import fresh_dir
@@ -21,19 +23,24 @@ def _landing(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/{LINES_TABLE}.parquet"
 
 
-def _run(spark: SparkSession, tables_dir: str, name: str, start) -> DataFrame:
+def _appended(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path)
+
+
+def _run(spark: SparkSession, tables_dir: str, name: str, start,
+         read: Callable[[SparkSession, str], DataFrame] = pipelines.current_result) -> DataFrame:
     base = fresh_dir(spark, f"streams/{name}")
     out, checkpoint = f"{base}/out", f"{base}/checkpoint"
     query = start(spark, _landing(tables_dir), out, checkpoint, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(out)
+    return read(spark, out)
 
 
 def stream_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed lines into a typed flights table, exactly once per line."""
-    return _run(spark, tables_dir, "flights", pipelines.start_flights_ingest).select(
+    return _run(spark, tables_dir, "flights", pipelines.start_flights_ingest, _appended).select(
         *pipelines.STREAM_FLIGHT_COLUMNS)
 
 
@@ -59,7 +66,7 @@ def stream_extremes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write landed lines arriving more than 31 days after their flight date."""
-    return _run(spark, tables_dir, "late_lines", pipelines.start_late_lines)
+    return _run(spark, tables_dir, "late_lines", pipelines.start_late_lines, _appended)
 
 
 def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

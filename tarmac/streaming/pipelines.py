@@ -8,8 +8,9 @@ progress in a checkpoint folder, so a stopped job resumes where it left off:
   the file sink, whose commit log makes each line land exactly once even
   when a batch is retried after a failure or restart;
 * ``start_running_*`` keep an aggregate in the state store (complete mode:
-  the keys are carriers, airports or reasons, a bounded set) and rewrite the
-  current result as a whole each micro-batch, which is idempotent on retry;
+  the keys are carriers, airports or reasons, a bounded set) and write the
+  current result as a whole each micro-batch, beside the last one, so readers
+  (``current_result``) always find a whole result;
 * ``start_late_lines`` appends lines that land over 31 days after the flight;
 * ``start_file_arrivals`` keeps per-file line counts and arrival times.
 """
@@ -34,6 +35,7 @@ from tarmac.operators.punctuality import on_schedule_probability
 from tarmac.operators.ranking import extremes
 from tarmac.operators.taxi import avg_taxi
 from tarmac.sources.lines import parsed_lines_with_arrival, read_landed_lines_stream
+from tarmac.sources.sinks import remove_written, save_table
 
 LATE_AFTER_DAYS = 31
 
@@ -136,29 +138,49 @@ def start_flights_ingest(spark: SparkSession, landing: str, table_path: str, che
     return _trigger(writer, available_now, interval).start()
 
 
+BATCH_FOLDER = "batch="
+
+
+def current_result(spark: SparkSession, out_path: str) -> DataFrame:
+    """The last whole result that a running report has written to ``out_path``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{out_path}/{BATCH_FOLDER}*/_SUCCESS")
+    done = [(mark.getModificationTime(), int(mark.getPath().getParent().getName().removeprefix(BATCH_FOLDER)))
+            for mark in marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []]
+    if not done:
+        raise FileNotFoundError(f"no result yet in {out_path}")
+    return spark.read.parquet(f"{out_path}/{BATCH_FOLDER}{max(done)[1]}")
+
+
 def _start_rewriting(result: DataFrame, out_path: str, checkpoint: str, available_now: bool, interval: str,
                      finish: Callable[[DataFrame], DataFrame] | None = None,
                      single_file: bool = False, state_partitions: int = STATE_PARTITIONS,
                      settings: dict[str, str] | None = None) -> StreamingQuery:
-    """Keep ``result`` (a streaming aggregate) current at ``out_path``.
+    """Keep ``result`` (a streaming aggregate) current under ``out_path``.
 
-    Each micro-batch receives the complete current result and replaces the
-    output with it, which is idempotent when a batch is retried.  Only a
-    bounded result (a ranked report) is written as a single file.
+    Each micro-batch receives the complete current result and writes it to a
+    folder of its own, ``batch=<number>``; :func:`current_result` reads the
+    last whole one.  The result before it stays for readers that have opened
+    it, and older ones of this run are removed.  Only a bounded result (a
+    ranked report) is written as a single file.
     """
+    written: list[str] = []
+
+    def save(out: DataFrame, epoch_id: int) -> None:
+        path = f"{out_path}/{BATCH_FOLDER}{epoch_id}"
+        save_table(out.coalesce(1) if single_file else out, path)
+        written.append(path)
+        if len(written) > 2:
+            remove_written(out.sparkSession, written.pop(0))
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         if finish is None:
-            out = batch.coalesce(1) if single_file else batch
-            out.write.mode("overwrite").parquet(out_path)
+            save(batch, epoch_id)
             return
         # ``finish`` reads the batch more than once (both ends of a ranking);
         # keep the bounded batch so the stateful aggregation runs once.
         batch.persist()
         try:
-            out = finish(batch)
-            if single_file:
-                out = out.coalesce(1)
-            out.write.mode("overwrite").parquet(out_path)
+            save(finish(batch), epoch_id)
         finally:
             batch.unpersist()
 

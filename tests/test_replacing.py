@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tarmac.functions.csvline import split_csv_line
 from tarmac.operators.approx import distinct_routes, distinct_tails
 from tarmac.operators.cleaning import flight_view
+from tarmac.operators.quality import duplicate_rows, row_quality
 from tarmac.plans.jobs import run_all_reports
-from tarmac.plans.tables import load_archives, read_flights_table
+from tarmac.plans.tables import archive_names, load_archives, read_flights_table
 from tarmac.streaming.pipelines import late_lines
 from tests.conftest import raw_rows
 
@@ -30,6 +31,20 @@ def test_reload_without_flights_empties_the_archive(spark, scratch):
     assert [r.src_file for r in left] == ["2007.csv.bz2"]
 
 
+def test_archives_load_by_any_name(spark, scratch):
+    raw_rows(spark, [{"src_file": "2007.csv.bz2"}, {"src_file": "late-2007.csv"}]).write.parquet(f"{scratch}/rows")
+    names = archive_names(spark, f"{scratch}/rows")
+    assert names == ["2007.csv.bz2", "late-2007.csv"]
+    load_archives(spark, f"{scratch}/rows", f"{scratch}/table", names)
+    assert read_flights_table(spark, f"{scratch}/table").count() == 2
+
+
+def test_duplicates_tell_missing_from_empty(spark):
+    rows = raw_rows(spark, [{"tail_num": None}, {"tail_num": ""}, {"tail_num": ""}, {"tail_num": "N1", "origin": None}])
+    assert [(r.tail_num, r.copies) for r in duplicate_rows(rows).collect()] == [("", 2)]
+    assert [r.n_repeated for r in row_quality(rows).collect()] == [1]
+
+
 def test_reports_are_replaced_by_none(spark, edge_raw, scratch):
     flights = flight_view(edge_raw)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -4,6 +4,9 @@ measures include every landed file."""
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tarmac.sources.lines import LINES_SCHEMA
 from tarmac.streaming import pipelines
 
@@ -51,10 +54,31 @@ def test_running_on_schedule_updates_after_restart(spark, scratch):
     t = dt.datetime(2004, 3, 6, 10, 0)
     _land(spark, landing, "f1", 0, [_data_line("QK", "5"), _data_line("QK", "20")], t)
     pipelines.start_running_on_schedule(spark, landing, out, ckpt, available_now=True).awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("QK", 1, 2, 0.5)]
+    assert [tuple(r) for r in pipelines.current_result(spark, out).collect()] == [("QK", 1, 2, 0.5)]
     _land(spark, landing, "f2", 10, [_data_line("QK", "-3"), _data_line("QK", "7")], t)
     pipelines.start_running_on_schedule(spark, landing, out, ckpt, available_now=True).awaitTermination()
-    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("QK", 3, 4, 0.75)]
+    assert [tuple(r) for r in pipelines.current_result(spark, out).collect()] == [("QK", 3, 4, 0.75)]
+
+
+def test_failed_batch_leaves_the_last_result(spark, scratch, monkeypatch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "on_schedule", "ckpt"))
+    t = dt.datetime(2004, 3, 6, 10, 0)
+    _land(spark, landing, "f1", 0, [_data_line("QK", "5")], t)
+    pipelines.start_running_on_schedule(spark, landing, out, ckpt, available_now=True).awaitTermination()
+    states = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(states) == pipelines.STATE_PARTITIONS
+
+    def broken(df, path):
+        df.selectExpr("raise_error('disk full')").write.parquet(path)
+
+    _land(spark, landing, "f2", 10, [_data_line("QK", "70")], t)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipelines, "save_table", broken)
+        with pytest.raises(StreamingQueryException):
+            pipelines.start_running_on_schedule(spark, landing, out, ckpt, available_now=True).awaitTermination()
+    assert [tuple(r) for r in pipelines.current_result(spark, out).collect()] == [("QK", 1, 1, 1.0)]
+    pipelines.start_running_on_schedule(spark, landing, out, ckpt, available_now=True).awaitTermination()
+    assert [tuple(r) for r in pipelines.current_result(spark, out).collect()] == [("QK", 1, 2, 0.5)]
 
 
 def test_late_lines_and_file_arrivals(spark, scratch):
@@ -73,7 +97,7 @@ def test_late_lines_and_file_arrivals(spark, scratch):
     assert [(r.line_id, r.days_late, r.flight_date) for r in late] == [(10, 32, dt.date(2004, 3, 4))]
     arr_out, arr_ckpt = os.path.join(scratch, "arrivals"), os.path.join(scratch, "arr_ckpt")
     pipelines.start_file_arrivals(spark, landing, arr_out, arr_ckpt, available_now=True).awaitTermination()
-    got = {r.file_name: (r.n_lines, r.n_header, r.n_data) for r in spark.read.parquet(arr_out).collect()}
+    got = {r.file_name: (r.n_lines, r.n_header, r.n_data) for r in pipelines.current_result(spark, arr_out).collect()}
     assert got == {"f1": (3, 1, 2), "f2": (2, 0, 2)}
 
 
@@ -91,8 +115,8 @@ def test_running_taxi_and_reasons_resume_after_restart(spark, scratch):
                                      _data_line("QK", "NA", cancelled="1", code="")], t)
     pipelines.start_running_taxi(spark, landing, taxi_out, taxi_ckpt, available_now=True).awaitTermination()
     pipelines.start_running_cancellations(spark, landing, why_out, why_ckpt, available_now=True).awaitTermination()
-    taxi = {r.airport: (r.total_minutes, r.n_measured) for r in spark.read.parquet(taxi_out).collect()}
+    taxi = {r.airport: (r.total_minutes, r.n_measured) for r in pipelines.current_result(spark, taxi_out).collect()}
     # origin AAA: taxi-out 10, 9, 9, 9 (one NA unmeasured); dest BBB: taxi-in 4, 3, 6, 3, 3
     assert taxi["AAA"] == (37, 4) and taxi["BBB"] == (19, 5)
-    why = {r.reason: r.n_cancelled for r in spark.read.parquet(why_out).collect()}
+    why = {r.reason: r.n_cancelled for r in pipelines.current_result(spark, why_out).collect()}
     assert why == {"weather": 1, "no reason given": 1}
