@@ -119,7 +119,7 @@ def _links(codes: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]
                 group[group == group_id] = group[k]
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_shingles: int = 1 << 21,
+def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_shingles: int = 1 << 19,
                     block_documents: int = 1 << 12) -> DataFrame:
     """Groups of documents that share most of their word shingles.
 
@@ -134,8 +134,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_
     ignored.
 
     A family is compared in blocks of at most about ``block_shingles`` shingles
-    and ``block_documents`` documents.  A pair at exactly 85 hundredths shares no bucket about once in two million
-    pairs; more similar pairs are missed less often still.
+    and ``block_documents`` documents; they bound a task's memory and leave the
+    result as it is.  A pair at exactly 85 hundredths shares no bucket about
+    once in two million pairs; more similar pairs are missed less often still.
     """
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
