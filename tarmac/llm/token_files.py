@@ -19,6 +19,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -98,6 +99,12 @@ class PieceEncoder:
         return ids, totals(n, edges)
 
 
+@cache
+def encoder(path: str) -> PieceEncoder:
+    """The process's encoder; a new one for each task would leave memory behind."""
+    return PieceEncoder(path)
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
@@ -120,7 +127,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int)
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        coder = PieceEncoder(tokenizer)
+        coder = encoder(tokenizer)
         store, path = _store(folder)
         store.create_dir(path)
         own = f"{path}/{uuid.uuid4().hex}"
