@@ -2,9 +2,11 @@
 
 Two looks at the same words.  Fixed phrases are counted wherever their words
 stand in a row.  Whole notices are found through a positional index of their
-words: of the licence words a document has, those rarest over all documents
-are looked up, each gives the places where a notice would begin, and only
-places that the looked-up words agree on are compared word for word.  A notice
+words: for each notice whose key phrase a document has, the notice's words
+rarest over all documents are looked up, each gives the places where the
+notice would begin, and only places that two of them agree on are compared
+word for word.  So many words are looked up that a notice with enough of its
+words in place has two of them, whatever else the document holds.  A notice
 counts when its key phrase is there and enough of its words, weighted by
 rarity, stand in place.
 
@@ -78,7 +80,18 @@ def word_rarity(docs: DataFrame) -> dict[str, float]:
     return {word: math.log((1 + seen.get("", 0)) / (1 + seen.get(word, 0))) + 1e-6 for word in LICENCE_WORDS}
 
 
-def licence_notices(docs: DataFrame, looked_up: int = 4, least: float = 0.8) -> DataFrame:
+def looked_up(notice: str, rarity: dict[str, float], least: float) -> list[int]:
+    """The places of a notice's rarest words, so many that two of them stand
+    wherever at least ``least`` of the notice's weight does."""
+    words = notice.split()
+    ranked = sorted(range(len(words)), key=lambda at: (-rarity[words[at]], at))
+    weights = [rarity[words[at]] for at in ranked]
+    spare = (1 - least) * sum(weights) + 1e-9
+    enough = (n for n in range(2, len(words)) if sum(weights[1:n]) > spare)
+    return ranked[: next(enough, len(words))]
+
+
+def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Licence phrases and notices of every document.
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places where one of
@@ -92,11 +105,15 @@ def licence_notices(docs: DataFrame, looked_up: int = 4, least: float = 0.8) ->
     by itself, repeated ids too; other columns are ignored.
     """
     rarity = word_rarity(docs)
-    ranked = F.lit(sorted(LICENCE_WORDS, key=lambda word: (-rarity[word], word)))
     index: dict[str, list[Column]] = {}
-    for k, (_, _, notice) in enumerate(NOTICES):
-        for at, word in enumerate(notice.split()):
-            index.setdefault(word, []).append(F.struct(F.lit(k).alias("notice"), F.lit(at).alias("at")))
+    rare = []
+    for k, (_, key, notice) in enumerate(NOTICES):
+        words = notice.split()
+        places = looked_up(notice, rarity, least)
+        for at in places:
+            index.setdefault(words[at], []).append(F.struct(F.lit(k).alias("notice"), F.lit(at).alias("at")))
+        own = F.lit(sorted({words[at] for at in places}))
+        rare.append(F.when(F.contains("plain", F.lit(f" {key}")), own).otherwise(F.array().cast("array<string>")))
     postings = F.create_map(*[x for word, own in index.items() for x in (F.lit(word), F.array(*own))])
 
     rows = docs.select("doc_id", plain_words(F.coalesce("text", F.lit(""))).alias("plain"))
@@ -105,8 +122,8 @@ def licence_notices(docs: DataFrame, looked_up: int = 4, least: float = 0.8) ->
     keys = reduce(lambda a, b: a | b, [F.contains("plain", F.lit(f" {key}")) for key in sorted({key for _, key, _ in NOTICES})])
     rows = rows.withColumn("words", F.when(keys, F.split(F.ltrim("plain"), " ")))
 
-    # The document's rarest licence words, and where a notice could begin for each.
-    rows = rows.withColumn("rare", F.slice(F.array_intersect(ranked, "words"), 1, looked_up))
+    # The words to look up, and where a notice could begin for each.
+    rows = rows.withColumn("rare", F.when(F.col("words").isNotNull(), F.array_distinct(F.concat(*rare))))
     rows = rows.withColumn("at", F.when(
         F.size("rare") > 0, F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains("rare", F.get("words", i)))))
     rows = rows.withColumn("starts", F.flatten(F.transform("at", lambda i: F.transform(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.chat import format_conversations, read_back
 from tarmac.llm.leaks import benchmark_hits, remove_leaks
-from tarmac.llm.licences import licence_notices
+from tarmac.llm.licences import NOTICES, licence_notices
 from tarmac.llm.mixing import draw_mix, mix_sources
 from tarmac.llm.near_duplicates import keep_one_of_each, near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
@@ -168,6 +168,16 @@ def test_licence_notices(spark, docs, texts):
     assert [got[100 + i].n_words for i in range(len(texts))] == [len(PLAIN.findall((t or "").translate(FOLD))) for t in texts]
 
 
+def test_every_licence_notice_of_a_text_is_found(spark):
+    """Texts made up of several notices, of which none may hide another."""
+    notice = {label: text for label, _, text in NOTICES}
+    groups = [["bsd", "gpl"], ["gpl-3", "mpl-2"], ["cc-by-sa", "mpl-2"], sorted(notice)]
+    rows = [" and so on ".join(notice[label] for label in group) for group in groups]
+    rows += [notice["bsd"] + " permission mozilla gnu creative commons compliance 4 0 " * 3, *[" ".join(prose(i, 40)) for i in range(40)]]
+    got = licence_notices(spark.createDataFrame(list(enumerate(rows)), "doc_id INT, text STRING")).orderBy("doc_id").collect()
+    assert [r.labels.split(",") for r in got[:5]] == [*groups, ["bsd"]]
+
+
 def test_personal_data(spark):
     """Invented addresses and numbers, some of them malformed."""
     texts = ["a@b.com_x@y.zz", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111", "+1 (243) 555-5526", "é4111111111111111é@é.a@b.c", "1 " * 5000, "a" * 50000, None, ""]
