@@ -6,9 +6,9 @@ Each line is hashed after folding case, digits and blanks; the documents that
 have it are counted per source, and lines above the limit are taken out of
 every text.  A document with too little left is rejected.
 
-Copies of one document must not make its own lines look like boilerplate, so a
-line's documents are told apart by the company it keeps: by the smallest hash
-among the document's other lines, which copies and near copies share.
+Copies of one document must not make its own lines look like boilerplate, so
+documents of a source with the same folded lines count as one, both for their
+lines and for the size of the source.
 """
 
 from __future__ import annotations
@@ -98,17 +98,15 @@ def measured(text: str | Column) -> Column:
 
 
 def common_lines(lines: DataFrame, share: float, least: int) -> DataFrame:
-    """Per source, the lines in more than ``share`` of its documents and more
-    than ``least``: ``host`` and ``common``.
+    """Per source, the lines in more than ``share`` of its distinct documents
+    and more than ``least``: ``host`` and ``common``.
 
     ``lines`` has ``host`` and each document's line hashes.  A source has at
     most ``1 / share`` times as many such lines as a document has lines.
     """
-    known = lines.withColumn("lines", F.array_sort(F.array_distinct("lines"))).filter(F.size("lines") > 0)
-    company = (known.select("host", F.explode("lines").alias("line"), F.col("lines")[0].alias("low"), F.get("lines", F.lit(1)).alias("next"))
-               .select("host", "line", F.when(F.col("line") == F.col("low"), F.coalesce("next", F.lit(0))).otherwise(F.col("low")).alias("company")))
-    seen = company.groupBy("host", "line").agg(F.count_distinct("company").alias("n"))
-    size = lines.groupBy("host").agg(F.count("*").alias("documents"))
+    distinct = lines.select("host", F.array_sort(F.array_distinct("lines")).alias("lines")).distinct()
+    seen = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    size = distinct.groupBy("host").agg(F.count("*").alias("documents"))
     same = seen["host"].eqNullSafe(size["host"])
     return (seen.filter(F.col("n") > least).join(size, same).filter(F.col("n") > share * F.col("documents"))
             .groupBy(seen["host"]).agg(F.collect_list("line").alias("common")))
@@ -121,7 +119,8 @@ def quality_rules(docs: DataFrame, share: float = 0.05, least: int = 20, least_l
     ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that
     equal an earlier line), ``n_repeat_words`` (words in five-word windows
     that the text has twice or more), ``n_common_words`` (in lines that stand
-    in more than ``share`` of the source's documents and more than ``least``),
+    in more than ``share`` of the source's distinct documents and more than
+    ``least``),
     ``base_failed`` (fewer than ten words, or over a fifth repeated) and
     ``kept`` (not failed, and at least ``least_left`` of the words are in
     other lines).

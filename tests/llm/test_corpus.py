@@ -129,6 +129,15 @@ def test_common_lines_go_and_copies_stay(spark):
     assert kept[100].text == "just these ten words are left in this page ok\n"
 
 
+def test_lines_that_pages_share_are_common_together(spark):
+    """Made up: pages with a long menu and one line of their own, and one page
+    with the menu alone."""
+    menu = "".join(f"menu entry {'x' * k}\n" for k in range(1, 11))
+    pages = [(i, menu + " ".join(prose(i, 40)), "site") for i in range(100)] + [(100, menu, "site")]
+    kept = clean_documents(spark.createDataFrame(pages, "doc_id BIGINT, text STRING, source STRING")).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: " ".join(prose(i, 40)) for i in range(100)}
+
+
 def test_source_mix(docs, texts, nothing):
     rows = mix_sources(docs, block_words=10, shard_words=500).collect()
     assert rows and sorted(rows) == sorted(mix_sources(docs, block_words=10, shard_words=500).collect())
