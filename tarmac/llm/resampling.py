@@ -1,8 +1,11 @@
 """Draw documents that resemble a target, by importance resampling.
 
-Words and word pairs are hashed into buckets.  Two bag models, one of target
-texts and one of all texts, give each document the logarithm of how much
-likelier the target makes it.  Adding Gumbel noise and keeping the k highest
+Words and word pairs are hashed into buckets, each kind into its own.  Two bag
+models, one of target texts and one of all texts, give each document the
+logarithm of how much likelier the target makes it.  Most buckets differ
+between the two by chance alone, and many small chances would outweigh a few
+telling words, so a bucket counts only as far as its difference exceeds what
+chance explains.  Adding Gumbel noise and keeping the k highest
 draws k documents without replacement in proportion to these weights.
 """
 
@@ -21,17 +24,30 @@ from tarmac.llm.words import Words, chunks
 
 SEED = 11
 BINS = 4096
+SMOOTHING = 0.5
+CHANCE = 2.0  # standard errors
 
 
 def _buckets(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and word pair, and its text."""
+    """The bucket of every word and word pair, and its text.  Those of pairs
+    follow the ``buckets`` of words."""
     pairs = words.fits(2)
-    codes = np.concatenate((words.runs(1), words.runs(2)[pairs]))
-    return (codes % np.uint64(buckets)).astype(np.int64), np.concatenate((words.text, words.text[pairs]))
+    single, double = ((codes % np.uint64(buckets)).astype(np.int64) for codes in (words.runs(1), words.runs(2)[pairs]))
+    return np.concatenate((single, double + buckets)), np.concatenate((words.text, words.text[pairs]))
+
+
+def _weights(raw: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Per bucket of one kind, the logarithm of its target count over the count
+    expected from all texts, shrunk by what chance explains."""
+    expected = raw * (wanted.sum() / max(raw.sum(), 1))
+    chance = CHANCE**2 * (expected + SMOOTHING)
+    beyond = 1 - chance / np.maximum((wanted - expected) ** 2, chance)
+    return beyond * np.log((wanted + SMOOTHING) / (expected + SMOOTHING))
 
 
 def log_ratios(docs: DataFrame, target: DataFrame, buckets: int, examples: int) -> np.ndarray:
-    """Per bucket, the logarithm of its rate in target texts over that in all.
+    """Per bucket, the logarithm of its rate in target texts over that in all,
+    as far as it is more than chance.
 
     Every document counts for the second; for the first, ``examples`` of the
     target's ids, picked by hash, which are few enough to broadcast.
@@ -39,13 +55,13 @@ def log_ratios(docs: DataFrame, target: DataFrame, buckets: int, examples: int)
     picked = target.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(examples)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, buckets), np.int64)
+        total = np.zeros((2, 2 * buckets), np.int64)
         for batch in batches:
             chosen = batch.column(1).to_numpy(zero_copy_only=False)
             for rows, words in chunks(batch.column(0), lower=True):
                 at, text = _buckets(words, buckets)
-                total[0] += np.bincount(at, minlength=buckets)
-                total[1] += np.bincount(at[chosen[rows][text]], minlength=buckets)
+                total[0] += np.bincount(at, minlength=2 * buckets)
+                total[1] += np.bincount(at[chosen[rows][text]], minlength=2 * buckets)
         used = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[0][used]), pa.array(total[1][used])], ["bucket", "raw", "target"])
 
@@ -53,11 +69,10 @@ def log_ratios(docs: DataFrame, target: DataFrame, buckets: int, examples: int)
               .select("text", F.coalesce("chosen", F.lit(False)).alias("chosen")))
     sums = (marked.mapInArrow(count, "bucket BIGINT, raw BIGINT, target BIGINT")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    rates = np.zeros((2, buckets))
-    for rate, name in zip(rates, ("raw", "target")):
-        rate[sums["bucket"].to_numpy()] = sums[name].to_numpy()
-    raw, wanted = ((rate + 0.5) / (rate.sum() + 0.5 * buckets) for rate in rates)
-    return np.log(wanted / raw)
+    counts = np.zeros((2, 2 * buckets))
+    for own, name in zip(counts, ("raw", "target")):
+        own[sums["bucket"].to_numpy()] = sums[name].to_numpy()
+    return np.concatenate([_weights(*kind) for kind in np.split(counts, 2, axis=1)])
 
 
 def kth_highest(scores: DataFrame, k: int) -> float:
@@ -93,8 +108,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, buckets: int = 1
 
     NULL and empty texts, and texts without words, weigh nothing either way
     (0).  Rows that repeat an id share its noise.  Equal scores at the limit
-    are all kept.  Without a target all weights follow the smoothing alone.
-    Other columns are ignored.
+    are all kept.  Without a target all weights are 0.  Other columns are ignored.
     """
     small_batches(docs.sparkSession)
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, target, buckets, examples))

@@ -211,6 +211,22 @@ def test_resampling_prefers_the_target(spark, docs, nothing):
     assert resample(nothing, docs, share=0.5).count() == 0
 
 
+def test_resampling_leaves_out_few_telling_words(spark):
+    """Held-out texts: ordinary made-up prose, a tenth of it with two of ten
+    made-up slurs, which no target text has."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(3000):
+        words = [f"w{int(x)}" for x in 3000 ** rng.random(300)]
+        for at in rng.integers(0, 300, 2) if i % 10 == 0 else []:
+            words[at] = f"slur{rng.integers(10)}"
+        rows.append((i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    got = resample(table, table.filter("doc_id % 10 > 0 AND doc_id % 2 = 0"), share=0.9).filter("doc_id % 10 = 0 OR doc_id % 2 = 1").collect()
+    slurs, others = ([r.kept for r in got if (r.doc_id % 10 == 0) == bad] for bad in (True, False))
+    assert np.mean(slurs) < 0.25 and np.mean(others) > 0.9
+
+
 def test_token_files(spark, docs, texts, nothing):
     import os
 
