@@ -26,8 +26,8 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return keep_one_of_each(docs)
+    """Keep one document of each group that shares 80% of its shingles."""
+    return keep_one_of_each(docs, percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,6 @@ from tarmac.llm.words import chunks, lists, mix, signed
 
 BINS = 128
 BIN_SHIFT = np.uint64(64 - 7)
-ROWS, BANDS = 5, 25
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
 
@@ -50,7 +49,15 @@ def _shingle_sets(column: pa.Array, shingle: int):
         yield rows, codes[new], np.bincount(text[new], minlength=len(words.count))
 
 
-def _bands(codes: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Bins per band, and bands: the most bins, up to five, with which a pair at
+    ``percent`` hundredths shares no bucket less than once in a million."""
+    missed = {rows: (1 - (percent / 100) ** rows) ** (BINS // rows) for rows in (5, 4, 3, 2)}
+    rows = next((rows for rows, chance in missed.items() if chance < 1e-6), 1)
+    return rows, BINS // rows
+
+
+def _bands(codes: np.ndarray, rows: int, bands: int) -> np.ndarray:
     """The bucket of one document's sorted shingle codes in each band."""
     bins, at = np.unique(codes >> BIN_SHIFT, return_index=True)
     full = np.zeros(BINS, bool)
@@ -59,25 +66,26 @@ def _bands(codes: np.ndarray) -> np.ndarray:
     if len(bins) < BINS:
         empty = np.flatnonzero(~full)
         low[empty] = low[_ORDER[empty, full[_ORDER[empty]].argmax(axis=1)]]
-    code = np.arange(BANDS, dtype=np.uint64)
-    for part in low[: ROWS * BANDS].reshape(BANDS, ROWS).T:
+    code = np.arange(bands, dtype=np.uint64)
+    for part in low[: rows * bands].reshape(bands, rows).T:
         code = mix(code * np.uint64(0x9FB21C651E98DF25) + part)
     return code
 
 
-def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
+def _signatures(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, two codes of the whole set, and the buckets."""
+    size, n_bands = banding(percent)
 
     def sign(batches):
         for batch in batches:
             for rows, codes, count in _shingle_sets(batch.column(1), shingle):
                 edges = np.concatenate(([0], np.cumsum(count)))
                 sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(x))) for x in (codes, mix(codes + np.uint64(1)))]
-                bands = [_bands(codes[a:b]) for a, b in zip(edges[:-1], edges[1:]) if b > a]
+                bands = [_bands(codes[a:b], size, n_bands) for a, b in zip(edges[:-1], edges[1:]) if b > a]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(rows.start, len(count)), pa.array(count.astype(np.int64)),
                     *(signed(x[edges[1:]] - x[edges[:-1]]) for x in sums),
-                    lists(signed(np.concatenate(bands) if bands else np.zeros(0, np.uint64)), np.where(count > 0, BANDS, 0)),
+                    lists(signed(np.concatenate(bands) if bands else np.zeros(0, np.uint64)), np.where(count > 0, n_bands, 0)),
                 ], ["doc_id", "n_shingles", "set1", "set2", "buckets"])
 
     return docs.mapInArrow(sign, "doc_id BIGINT, n_shingles BIGINT, set1 BIGINT, set2 BIGINT, buckets ARRAY<BIGINT>")
@@ -140,7 +148,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_
     """
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    signed_docs = saved(_signatures(docs, shingle), "signatures")
+    signed_docs = saved(_signatures(docs, percent, shingle), "signatures")
     same = ["set1", "set2", "n_shingles"]
     sets = saved(signed_docs.filter("n_shingles > 0").groupBy(*same)
                  .agg(F.min_by("buckets", "doc_id").alias("buckets"), F.min("doc_id").alias("first")), "shingle-sets")

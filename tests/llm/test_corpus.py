@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import deduplicate
 from tarmac.llm.chat import format_conversations, read_back
 from tarmac.llm.leaks import benchmark_hits, remove_leaks
 from tarmac.llm.licences import NOTICES, licence_notices
@@ -86,6 +87,14 @@ def test_near_duplicates(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_pipeline_keeps_one_of_documents_four_fifths_alike(spark):
+    """Made-up texts that share 82% of their shingles."""
+    base = prose(1, 204)
+    near = [f"edit{k}" if k in (20, 60, 100, 140) else word for k, word in enumerate(base)]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(prose(2, 204)))], "doc_id BIGINT, text STRING")
+    assert {r.doc_id for r in deduplicate(spark, docs, "").collect()} == {1, 3}
+
+
 def test_benchmark_hits(spark, docs, texts, nothing):
     items = [(1, " ".join(prose(2, 40)[5:25])), (2, "A, b! C"), (10, texts[7]), (3, None), (4, ""), (2, "a b c"), (None, "one")]
     benchmark = spark.createDataFrame(items, "item_id INT, text STRING")
