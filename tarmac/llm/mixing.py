@@ -11,12 +11,10 @@ is larger than the shard.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.tables import saved, small_batches
-from tarmac.llm.words import chunks
+from tarmac.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 7
@@ -104,25 +102,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
 
 def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents themselves: one row for each time a document is
-    taken, the last one cut after the words taken.  Columns are unchanged
-    (``n_chars``, where there is one, follows a cut text)."""
-
-    @F.arrow_udf("string")
-    def first_words(text: pa.Array, n: pa.Array) -> pa.Array:
-        out, wanted = [], n.to_numpy()
-        for rows, words in chunks(text):
-            for k, first in enumerate(words.first[:-1]):
-                begin, last = words.offsets[k], first + wanted[rows.start + k] - 1
-                out.append(words.data[begin : words.end[last]].tobytes().decode())
-        return pa.array(out, pa.string())
-
-    small_batches(docs.sparkSession)
+    taken.  The last document of a shard's quota is taken whole or not at all,
+    whichever is nearer to the quota.  Columns are unchanged."""
     taken = mix_sources(docs, **options).filter("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
-    mixed = (docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
-             .withColumn("n", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("taken") / F.col("size")) - 1)))
-             .withColumn("left", F.least("size", F.col("taken") - F.col("n") * F.col("size"))))
-    whole = mixed.filter("left = size").select("row.*")
-    cut = mixed.filter("left < size").select("row.*", F.col("left").alias("words left")).withColumn("text", first_words("text", "words left"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return whole.unionByName(cut.select(docs.columns))
+    times = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return (docs.select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+            .select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*"))

@@ -159,7 +159,9 @@ def test_source_mix(docs, texts, nothing):
     assert all(0 <= r.taken <= 2 * r["size"] for r in rows)
     drawn = draw_mix(docs, block_words=10, shard_words=500)
     assert drawn.columns == docs.columns
-    assert sum(len(SPACED.findall(r.text)) for r in drawn.collect()) == sum(r.taken for r in rows)
+    times = {r.doc_id: int(r.taken / r["size"] + 0.5) for r in rows if r.taken}
+    assert any(r.taken % r["size"] for r in rows if r.taken)
+    assert Counter((r.doc_id, r.text) for r in drawn.collect()) == Counter({(i, texts[i]): n for i, n in times.items() if n})
     assert mix_sources(nothing).count() == draw_mix(nothing).count() == 0
 
 
