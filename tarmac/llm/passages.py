@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import saved, small_batches
@@ -46,10 +46,14 @@ def _cells(anchors: np.ndarray, cells: int) -> list[np.ndarray]:
     return [(anchors >> np.uint64(shift)) % np.uint64(cells) for shift in (0, 31)][:ROWS]
 
 
-def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
-    """The sketch's cells that anchors of two or more documents fall into.
+def repeated_cells(docs: DataFrame, window: int, cells: int, common: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """The sketch's cells that anchors of two or more documents fall into, and
+    those among them that are common everywhere.
 
-    One bit per cell and row: ``ROWS * cells / 8`` bytes, whatever the corpus.
+    One bit per cell and row each: ``ROWS * cells / 4`` bytes, whatever the
+    corpus.  A common cell is counted more than ``common`` times, and more than
+    once for each partial count, which holds about two million cells; so
+    common cells never number more than that.
     """
     slices = max(1, cells // SLICE_CELLS)
 
@@ -83,83 +87,109 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the partial counts, one cell range after the other."""
-        current, counts = -1, np.zeros(SLICE_CELLS, np.uint8)
+        current, parts, counts = -1, 0, np.zeros(SLICE_CELLS, np.uint32)
 
         def flush() -> pa.RecordBatch:
-            bits = pa.array([np.packbits(counts > 1).tobytes()], pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), bits], ["slice", "cells"])
+            high = [counts > least for least in (1, max(common, parts))]
+            bits = [pa.array([np.packbits(x).tobytes() if x.any() else None], pa.binary()) for x in high]
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), *bits], ["slice", "repeated", "common"])
 
         for batch in batches:
             for part, own in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if part != current:
                     if current >= 0:
                         yield flush()
-                    current = part
+                    current, parts = part, 0
                     counts[:] = 0
                 own = np.frombuffer(own.as_buffer(), np.uint32)
-                again = own[1:][own[1:] == own[:-1]]
-                counts[own] = np.minimum(counts[own] + 1, 2)
-                counts[again] = 2
+                counts[own] += 1
+                counts[own[1:][own[1:] == own[:-1]]] += 1
+                parts += 1
         if current >= 0:
             yield flush()
 
-    parts = (docs.select("text").mapInArrow(count, "slice INT, cells BINARY")
-             .repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, "slice INT, cells BINARY"))
-    bits = np.zeros((ROWS * slices, SLICE_CELLS // 8), np.uint8)
+    parts = (docs.select("text").mapInArrow(count, "slice INT, cells BINARY").repartition("slice")
+             .sortWithinPartitions("slice").mapInArrow(merge, "slice INT, repeated BINARY, common BINARY"))
+    bits = np.zeros((2, ROWS * slices, SLICE_CELLS // 8), np.uint8)
     for part in parts.collect():
-        bits[part["slice"]] = np.frombuffer(part["cells"], np.uint8)
-    return bits.reshape(-1)
+        for kind in (0, 1):
+            if part[1 + kind]:
+                bits[kind, part["slice"]] = np.frombuffer(part[1 + kind], np.uint8)
+    return bits[0].reshape(-1), bits[1].reshape(-1)
 
 
-def repeated_windows(docs: DataFrame, window: int = 13, cells: int = 1 << 27) -> DataFrame:
-    """``doc_id`` and ``starts``: where windows begin that an earlier document has.
+def repeated_windows(docs: DataFrame, window: int = 13, cells: int = 1 << 27, common: int = 16) -> DataFrame:
+    """``doc_id``, ``mark`` and ``starts``: where windows begin that an earlier
+    document has.
 
-    Documents without such a window have no row.
+    ``docs`` has ``doc_id``, ``mark`` (an INT that tells rows of one id apart)
+    and ``text``.  Documents without such a window have no row.
+
+    Most windows are shuffled once and ordered by document.  Windows that are
+    common everywhere could fill a task, so their first documents are found
+    by partial aggregates, and a join that Spark can broadcast or split brings
+    them back.
     """
     slices = max(1, cells // SLICE_CELLS)
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, cells))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, words in chunks(batch.column(1)):
-                keep = words.fits(window)
-                anchors = _anchors(words, window)
-                for row, cell in enumerate(_cells(anchors, cells)):
-                    cell = cell + np.uint64(row * slices * SLICE_CELLS)
-                    keep &= (bits.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
-                ids = batch.column(0).slice(rows.start, rows.stop - rows.start)
-                at = np.flatnonzero(keep)
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(words.text[at])),
-                    pa.array((at - words.first[words.text[at]]).astype(np.int32)),
-                    signed(words.runs(window)[at]),
-                    pa.array((words.runs(window, seed=1)[at] >> np.uint64(33)).astype(np.int32)),
-                ], ["doc_id", "start", "code", "more"])
-
-    found = docs.select("doc_id", "text").mapInArrow(candidates, "doc_id BIGINT, start INT, code BIGINT, more INT")
-    first = (found.groupBy("code", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .filter("first < last").select("code", "more", "first"))
-    return (found.join(first, ["code", "more"]).filter("doc_id > first")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts")))
-
-
-def remove_repeated_passages(docs: DataFrame, window: int = 13, cells: int = 1 << 27) -> DataFrame:
+    repeated, everywhere = repeated_cells(docs, window, cells, common)
+    spark = docs.sparkSession
+    bits = [spark.sparkContext.broadcast(x) for x in ((repeated, everywhere) if everywhere.any() else (repeated,))]
+
+    def candidates(wanted: bool):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                marks = batch.column(1).to_numpy().astype(np.int64) << 32
+                for rows, words in chunks(batch.column(2)):
+                    at = np.flatnonzero(words.fits(window))
+                    held = [np.ones(len(at), bool) for _ in bits]
+                    for row, cell in enumerate(_cells(_anchors(words, window)[at], cells)):
+                        cell = cell + np.uint64(row * slices * SLICE_CELLS)
+                        for own, kind in zip(held, bits):
+                            own &= (kind.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
+                    if wanted:
+                        at = at[held[0] & held[1]]
+                    else:
+                        at = at[held[0] & ~held[1]] if len(held) > 1 else at[held[0]]
+                    text = words.text[at]
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).slice(rows.start, rows.stop - rows.start).take(pa.array(text)),
+                        pa.array(marks[rows][text] + at - words.first[text]),
+                        signed(words.run_at(at, window)),
+                        pa.array((words.run_at(at, window, seed=1) >> np.uint64(33)).astype(np.int32)),
+                    ], ["doc_id", "place", "code", "more"])
+
+        return docs.mapInArrow(find, "doc_id BIGINT, place BIGINT, code BIGINT, more INT")
+
+    same = Window.partitionBy("code", "more")
+    found = candidates(wanted=False).withColumn("first", F.min("doc_id").over(same)).filter("doc_id > first")
+    if len(bits) > 1:
+        first = saved(candidates(wanted=True).groupBy("code", "more").agg(F.min("doc_id").alias("first")), "common-windows")
+        found = found.unionByName(candidates(wanted=True).join(first, ["code", "more"]).filter("doc_id > first"))
+    return (found.groupBy("doc_id", F.shiftright("place", 32).cast("int").alias("mark"))
+            .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("starts")))
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 13, cells: int = 1 << 27, common: int = 16) -> DataFrame:
     """Every document with the words left after repeated passages are removed.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text`` (the words
     left, joined by one blank).  Words are runs of anything but blanks and
     control white space, compared as written.  NULL and empty texts have no
     words; texts shorter than a window keep theirs; rows that repeat a
-    document id count as one document and are each returned.  ``doc_id`` must
-    not be NULL for a text to lose words.  Other columns are ignored.
+    document id are one document, never earlier than itself, and are each
+    returned.  ``doc_id`` must not be NULL for a text to lose words.  Very long
+    texts take several times their own size in a worker.  Other columns are
+    ignored.
 
-    ``cells`` sizes the sketch (``cells / 4`` bytes, broadcast once); with
+    ``cells`` sizes the sketch (``cells / 2`` bytes, broadcast once); with
     fewer than about four cells per hundred words more windows are grouped
-    than needed, and the result stays the same.
+    than needed, and the result stays the same.  ``common`` is how often a
+    window occurs at least before it counts as common; it leaves the result
+    as it is, too.
     """
     small_batches(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    starts = saved(repeated_windows(docs, window, cells), "repeated-windows")
+    docs = docs.select("doc_id", F.hash("text").alias("mark"), "text")
+    starts = saved(repeated_windows(docs, window, cells, common), "repeated-windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +208,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, cells: int = 1 <
                     _joined(words, ~gone),
                 ], ["doc_id", "n_words", "n_removed", "text"])
 
-    return (docs.join(starts, "doc_id", "left")
+    return (docs.join(starts, ["doc_id", "mark"], "left").select("doc_id", "text", "starts")
             .mapInArrow(cut, "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING"))
 
 

@@ -55,8 +55,11 @@ def nothing(docs):
     return docs.filter("false")
 
 
-def test_repeated_passages(docs, texts, nothing):
-    got = {r.doc_id: r for r in remove_repeated_passages(docs, cells=1 << 21).collect()}
+@pytest.mark.parametrize("common", [1, 1000])
+def test_repeated_passages(docs, texts, nothing, common):
+    """Windows held by many documents take a way of their own; with
+    ``common=1`` most do."""
+    got = {r.doc_id: r for r in remove_repeated_passages(docs.coalesce(2), cells=1 << 21, common=common).collect()}
     first = {}
     for i, text in enumerate(texts):
         words = SPACED.findall(text or "")
@@ -69,6 +72,16 @@ def test_repeated_passages(docs, texts, nothing):
     assert remove_repeated_passages(nothing, cells=1 << 21).count() == 0
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    """Made-up rows: each loses what a smaller id has, not what its namesake loses."""
+    shared, own = prose(1, 20), prose(2, 50)
+    rows = [(1, shared), (2, own + shared), (2, prose(3, 4)), (2, shared), (2, shared), (3, own), (None, shared)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id BIGINT, text STRING")
+    got = remove_repeated_passages(docs, cells=1 << 21).select("doc_id", "n_words", "n_removed").collect()
+    assert sorted((r[0] or 0, r[1], r[2]) for r in got) == [
+        (0, 20, 0), (1, 20, 0), (2, 4, 0), (2, 20, 20), (2, 20, 20), (2, 70, 20), (3, 50, 50)]
+
+
 def test_near_duplicates(docs, texts, nothing):
     got = {r.doc_id: r for r in near_duplicates(docs, block_documents=4).collect()}
     sets = []
