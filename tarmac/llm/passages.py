@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import saved, small_batches
 from tarmac.llm.words import Words, chunks, signed
 
-SLICE_CELLS = 1 << 21
+SLICE_CELLS = 1 << 16
 FLUSH_CELLS = 1 << 21
 ROWS = 2
 
@@ -66,7 +66,7 @@ def repeated_cells(docs: DataFrame, window: int, cells: int, common: int = 16) -
             found, times = np.unique(np.concatenate(held), return_counts=True)
             found = np.repeat(found, np.minimum(times, 2))
             part, cuts = np.unique(found // SLICE_CELLS, return_index=True)
-            parts = [(x % SLICE_CELLS).astype(np.uint32).tobytes() for x in np.split(found, cuts[1:])]
+            parts = [(x % SLICE_CELLS).astype(np.uint16).tobytes() for x in np.split(found, cuts[1:])]
             return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(parts, pa.binary())], ["slice", "cells"])
 
         for batch in batches:
@@ -101,7 +101,7 @@ def repeated_cells(docs: DataFrame, window: int, cells: int, common: int = 16) -
                         yield flush()
                     current, parts = part, 0
                     counts[:] = 0
-                own = np.frombuffer(own.as_buffer(), np.uint32)
+                own = np.frombuffer(own.as_buffer(), np.uint16)
                 counts[own] += 1
                 counts[own[1:][own[1:] == own[:-1]]] += 1
                 parts += 1
@@ -155,7 +155,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, cells: int = 1 << 27, co
                         batch.column(0).slice(rows.start, rows.stop - rows.start).take(pa.array(text)),
                         pa.array(marks[rows][text] + at - words.first[text]),
                         signed(words.run_at(at, window)),
-                        pa.array((words.run_at(at, window, seed=1) >> np.uint64(33)).astype(np.int32)),
+                        pa.array((words.run_at(at, window, seed=1) >> np.uint64(40)).astype(np.int32)),
                     ], ["doc_id", "place", "code", "more"])
 
         return docs.mapInArrow(find, "doc_id BIGINT, place BIGINT, code BIGINT, more INT")
@@ -188,7 +188,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, cells: int = 1 <
     as it is, too.
     """
     small_batches(docs.sparkSession)
-    docs = docs.select("doc_id", F.hash("text").alias("mark"), "text")
+    unique = docs.groupBy("doc_id").count().filter("count > 1").isEmpty()
+    docs = docs.select("doc_id", (F.lit(0) if unique else F.hash("text")).alias("mark"), "text")
     starts = saved(repeated_windows(docs, window, cells, common), "repeated-windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
