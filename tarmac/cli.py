@@ -89,6 +89,35 @@ def _load(args) -> None:
     load_archive(_session(), args.rows, args.table, args.year)
 
 
+def _merge(args) -> None:
+    from tarmac.plans.merging import land_lines, write_merged_table
+    from tarmac.sources.archives import read_archive_rows
+    from tarmac.sources.lines import read_landed_lines
+
+    spark = _session()
+    lines = read_landed_lines(spark, args.lines)
+    if args.rows:
+        write_merged_table(read_archive_rows(spark, args.rows), lines, args.table)
+    else:
+        land_lines(spark, lines, args.table)
+
+
+def _train(args) -> None:
+    from tarmac.operators.prediction import train
+    from tarmac.sources.archives import read_archive_rows
+
+    train(read_archive_rows(_session(), args.rows), args.model)
+
+
+def _predict(args) -> None:
+    from tarmac.operators.prediction import predict
+    from tarmac.sources.lines import parse_flight_lines, read_landed_lines
+    from tarmac.sources.sinks import save_table
+
+    lines = parse_flight_lines(read_landed_lines(_session(), args.lines))
+    save_table(predict(lines, args.model).select("line_id", "p_on_schedule"), args.out)
+
+
 def _quarantine(args) -> None:
     from tarmac.operators.quality import quarantined_rows
     from tarmac.sources.archives import read_archive_rows
@@ -112,6 +141,7 @@ WATCHES = {
     "cancellations": "start_running_cancellations",
     "extremes": "start_extremes_report",
     "late-lines": "start_late_lines",
+    "daily": "start_daily_on_schedule",
     "file-arrivals": "start_file_arrivals",
 }
 
@@ -158,6 +188,23 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("--year", type=int, required=True)
     ld.set_defaults(func=_load)
 
+    m = sub.add_parser("merge", help="merge landed lines into a flights table, the newest record of a flight winning")
+    m.add_argument("--lines", required=True)
+    m.add_argument("--table", required=True)
+    m.add_argument("--rows", help="start the table anew from these archive rows")
+    m.set_defaults(func=_merge)
+
+    t = sub.add_parser("train", help="learn from the archives how likely flights are on schedule")
+    t.add_argument("--rows", required=True)
+    t.add_argument("--model", required=True)
+    t.set_defaults(func=_train)
+
+    pr = sub.add_parser("predict", help="score landed flights with a trained model")
+    pr.add_argument("--lines", required=True)
+    pr.add_argument("--model", required=True)
+    pr.add_argument("--out", required=True)
+    pr.set_defaults(func=_predict)
+
     q = sub.add_parser("quarantine", help="write rows that fail validation")
     q.add_argument("--rows", required=True)
     q.add_argument("--out", required=True)

@@ -77,3 +77,17 @@ def reason_label(code: str | Column) -> Column:
 def is_header_year(c: str | Column) -> Column:
     """Header lines repeat the column names; their year field is ``Year``."""
     return _col(c).eqNullSafe(F.lit("Year"))
+
+
+def date_or_null(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """The calendar date of three integers, or NULL where there is none."""
+    year, month, day = _col(year), _col(month), _col(day)
+    first = F.make_date(year, month, F.lit(1))
+    dated = F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
+    return F.when(year.between(1, 9999) & month.between(1, 12), dated)
+
+
+def clock_minute(c: str | Column) -> Column:
+    """Minutes after midnight of an integer ``hhmm``, or NULL if it is no time."""
+    c = _col(c)
+    return F.when(c.between(0, 2359) & (c % 100 < 60), (c / 100).cast("int") * 60 + c % 100)

@@ -60,7 +60,8 @@ def flight_view(raw: DataFrame) -> DataFrame:
     """Typed flights with extra typed fields some reports use.
 
     Columns beyond :data:`FLIGHT_COLUMNS` (``day_of_week``, ``crs_dep_time``,
-    ``tail_num``, ``day_of_month``) cost nothing when unused: Catalyst prunes
+    ``crs_arr_time``, ``flight_num``, ``tail_num``, ``day_of_month`` and elapsed
+    times) cost nothing when unused: Catalyst prunes
     them, and the scan reads only referenced fields.
     """
     return drop_header_rows(raw).select(
@@ -70,7 +71,11 @@ def flight_view(raw: DataFrame) -> DataFrame:
         int32_or_null("day_of_month").alias("day_of_month"),
         int32_or_null("day_of_week").alias("day_of_week"),
         int32_or_null("crs_dep_time").alias("crs_dep_time"),
+        int32_or_null("crs_arr_time").alias("crs_arr_time"),
+        int32_or_null("crs_elapsed_time").alias("crs_elapsed_time"),
+        int32_or_null("actual_elapsed_time").alias("actual_elapsed_time"),
         blank_to_null("unique_carrier").alias("carrier"),
+        "flight_num",
         F.col("tail_num"),
         blank_to_null("origin").alias("origin"),
         blank_to_null("dest").alias("dest"),

@@ -16,10 +16,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import approx, cancellations, lookup, punctuality, quality, taxi
+from tarmac.functions.columns import int32_or_null
+from tarmac.operators import approx, cancellations, delays, lookup, network, prediction, punctuality, quality, rotations, taxi
 from tarmac.operators.cleaning import clean_flights as clean_rows
 from tarmac.operators.cleaning import flight_view
-from tarmac.plans import reports, trends
+from tarmac.plans import issues, merging, reports, trends
 from tarmac.plans.tables import read_flights_table, write_flights_table
 from tarmac.session import stable_dir
 from tarmac.sources.archives import read_archive_rows
@@ -40,6 +41,10 @@ def _rows(spark: SparkSession, tables_dir: str, years: Iterable[int] | None = No
     return read_archive_rows(spark, table_path(tables_dir, "ontime_rows"), years)
 
 
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_landed_lines(spark, table_path(tables_dir, "ontime_lines"))
+
+
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_view(_rows(spark, tables_dir))
 
@@ -71,6 +76,13 @@ def parse_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_lines(read_landed_lines(spark, table_path(tables_dir, "ontime_lines")))
 
 
+def merge_landed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a table of archived flights, each replaced by the newest line landed for it."""
+    path = _out(spark, tables_dir, "tables/merged_flights")
+    merging.write_merged_table(_rows(spark, tables_dir), _lines(spark, tables_dir), path)
+    return merging.read_merged_table(spark, path)
+
+
 # ---- punctuality ----------------------------------------------------------
 
 def carrier_on_schedule_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,10 +418,74 @@ def approx_median_arr_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct aircraft per carrier (HyperLogLog), with exact flight counts."""
+    """Distinct aircraft per carrier, with flight counts."""
     return approx.distinct_tails(_flights(spark, tables_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct directed routes per carrier and flight year (HyperLogLog)."""
+    """Distinct directed routes per carrier and flight year."""
     return approx.distinct_routes(_flights(spark, tables_dir))
+
+
+# ---- delays, rotations and the network ------------------------------------
+
+def delay_minutes_by_cause(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What makes each carrier's flights late: minutes by cause, and their share."""
+    return delays.minutes_by_cause(_rows(spark, tables_dir))
+
+
+def route_adjusted_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's on-schedule probability beside what all carriers achieve on its routes."""
+    return delays.route_adjusted(_flights(spark, tables_dir))
+
+
+def schedule_padding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes that carriers schedule beyond a route's usual duration, beside their punctuality."""
+    return delays.schedule_padding(_flights(spark, tables_dir))
+
+
+def airport_disruption_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each airport's departures cancelled or late, per day, beside the four weeks before."""
+    return delays.disruption_days(_flights(spark, tables_dir))
+
+
+def aircraft_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each aircraft's flights with the one before, and whether they connect."""
+    return rotations.aircraft_rotations(_flights(spark, tables_dir))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often connections fail, per carrier and airport."""
+    return rotations.missed_connections(_flights(spark, tables_dir))
+
+
+def fewest_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest flights from each airport to every other, per flight year."""
+    return network.fewest_legs(_flights(spark, tables_dir))
+
+
+def alternative_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearby airports with flights to the destination of cancelled ones."""
+    airports = read_airport_codes(spark, table_path(tables_dir, "airport_codes"))
+    return network.alternative_airports(_flights(spark, tables_dir), airports)
+
+
+def taxi_queue_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean taxi-out time by the number of aircraft already taxiing out."""
+    return network.taxi_queue_effect(_flights(spark, tables_dir))
+
+
+def monthly_punctuality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every monthly issue of the carriers' on-schedule figures, as published."""
+    path = _out(spark, tables_dir, "tables/punctuality_issues")
+    issues.write_issues(_lines(spark, tables_dir), path)
+    return issues.read_issues(spark, path)
+
+
+def predict_on_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn from the archives how likely flights are on schedule, save the
+    model, and score every landed flight."""
+    model = _out(spark, tables_dir, "models/on_schedule")
+    prediction.train(_rows(spark, tables_dir), model)
+    scored = prediction.predict(parse_lines(_lines(spark, tables_dir)), model)
+    return scored.select("line_id", (int32_or_null("arr_delay") <= punctuality.DEFAULT_MAX_DELAY).alias("on_schedule"), "p_on_schedule")

@@ -381,3 +381,156 @@ overall AS (SELECT carrier, sum(n_on_schedule) / sum(n_measured) AS overall_prob
 SELECT p.src_file, p.carrier, p.n_on_schedule, p.n_measured, p.probability, o.overall_probability,
        p.probability - o.overall_probability AS drift
 FROM per_archive p JOIN overall o ON o.carrier = p.carrier"""
+
+
+# ---- flights followed from one to the next, and the network ---------------
+
+def _date(y: str, m: str, d: str) -> str:
+    """The calendar date of three integers, or NULL."""
+    return (f"CASE WHEN {y} BETWEEN 1 AND 9999 AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 THEN "
+            f"TRY_CAST(lpad(CAST({y} AS VARCHAR), 4, '0') || '-' || lpad(CAST({m} AS VARCHAR), 2, '0') || '-' "
+            f"|| lpad(CAST({d} AS VARCHAR), 2, '0') AS DATE) END")
+
+
+def _minute(c: str) -> str:
+    """Minutes after midnight of an hhmm integer, or NULL."""
+    return f"CASE WHEN {c} BETWEEN 0 AND 2359 AND {c} % 100 < 60 THEN {c} // 100 * 60 + {c} % 100 END"
+
+
+FULL_CTE = f"""WITH typed AS (
+  SELECT *, {_int('"year"')} AS y, {_int('month')} AS m, {_int('day_of_month')} AS d, {_int('crs_dep_time')} AS crs_dep,
+         {_int('crs_arr_time')} AS crs_arr, {_int('arr_delay')} AS arr, {_int('dep_delay')} AS dep, {_int('taxi_out')} AS taxi,
+         coalesce(cancelled = '1', false) AS gone
+  FROM ontime_rows WHERE "year" IS DISTINCT FROM 'Year'),
+full_flights AS (
+  SELECT *, {_date('y', 'm', 'd')} AS flight_date, {_minute('crs_dep')} AS dep_minute, {_minute('crs_arr')} AS arr_minute FROM typed)"""
+
+MERGE_LANDED_FLIGHTS = f"""WITH {PARSED_LINES_CTE},
+records AS (
+  SELECT NULL AS line_id, CAST(NULL AS TIMESTAMP) AS received_at, * EXCLUDE (src_file) FROM ontime_rows
+  WHERE "year" IS DISTINCT FROM 'Year'
+  UNION ALL BY NAME SELECT * EXCLUDE (file_name, line_no) FROM parsed_lines),
+keyed AS (
+  SELECT *, CASE WHEN "year" <> '' AND month <> '' AND day_of_month <> '' AND unique_carrier <> '' AND flight_num <> ''
+                      AND origin <> '' THEN ROW("year", month, day_of_month, unique_carrier, flight_num, origin) END AS flight
+  FROM records),
+newest AS (
+  SELECT flight, max(ROW(received_at, line_id)) AS best FROM keyed WHERE flight IS NOT NULL AND line_id IS NOT NULL GROUP BY flight)
+SELECT line_id, received_at, {_int('"year"')} AS flight_year, {_int('month')} AS month, {_int('day_of_month')} AS day_of_month,
+       NULLIF(unique_carrier, '') AS carrier, flight_num, NULLIF(origin, '') AS origin, NULLIF(dest, '') AS dest,
+       {_int('arr_delay')} AS arr_delay, {_int('dep_delay')} AS dep_delay, {_int('taxi_in')} AS taxi_in, {_int('taxi_out')} AS taxi_out,
+       coalesce(cancelled = '1', false) AS cancelled,
+       CASE WHEN cancellation_code IS NULL THEN '' WHEN cancellation_code = 'NA' THEN NULL ELSE cancellation_code END AS cancellation_code
+FROM keyed LEFT JOIN newest USING (flight) WHERE best IS NULL OR (line_id IS NOT NULL AND best = ROW(received_at, line_id))"""
+
+AIRCRAFT_ROTATIONS = f"""{FULL_CTE},
+flown AS (
+  SELECT DISTINCT tail_num, flight_date, crs_dep AS crs_dep_time, NULLIF(unique_carrier, '') AS carrier, NULLIF(flight_num, '') AS flight_num,
+         NULLIF(origin, '') AS origin, NULLIF(dest, '') AS dest, dep AS dep_delay, arr AS arr_delay
+  FROM full_flights WHERE NOT gone AND tail_num NOT IN ('', 'NA', '0') AND flight_date IS NOT NULL AND crs_dep IS NOT NULL),
+followed AS (
+  SELECT *, lag(dest) OVER w AS prev_dest, lag(arr_delay) OVER w AS prev_arr_delay FROM flown
+  WINDOW w AS (PARTITION BY tail_num ORDER BY flight_date, crs_dep_time, carrier NULLS FIRST, flight_num NULLS FIRST,
+               origin NULLS FIRST, dest NULLS FIRST, dep_delay NULLS FIRST, arr_delay NULLS FIRST))
+SELECT *, origin = prev_dest AS connects FROM followed"""
+
+MISSED_CONNECTIONS = f"""{FULL_CTE},
+timed AS (
+  SELECT unique_carrier AS carrier, origin, dest, arr, dep, flight_date - DATE '1970-01-01' AS day, dep_minute, arr_minute
+  FROM full_flights WHERE unique_carrier <> '' AND origin <> '' AND dest <> '' AND flight_date IS NOT NULL
+    AND dep_minute IS NOT NULL AND arr_minute IS NOT NULL),
+placed AS (
+  SELECT *, day * 1440 + dep_minute AS leaves, (day + CAST(arr_minute < dep_minute AS INTEGER)) * 1440 + arr_minute AS arrives FROM timed)
+SELECT a.carrier, a.dest AS airport, count(*) AS n_connections,
+       count(*) FILTER (b.leaves + b.dep < a.arrives + a.arr) AS n_missed, n_missed / n_connections AS probability
+FROM placed a JOIN placed b ON a.carrier = b.carrier AND a.dest = b.origin AND b.leaves BETWEEN a.arrives + 30 AND a.arrives + 120
+WHERE a.arr IS NOT NULL AND b.dep IS NOT NULL GROUP BY ALL"""
+
+DELAY_MINUTES_BY_CAUSE = f"""WITH causes AS (
+  SELECT unique_carrier AS carrier, unnest(['carrier', 'weather', 'NAS', 'security', 'late aircraft']) AS cause,
+         unnest([{', '.join(_int(c) for c in ('carrier_delay', 'weather_delay', 'nas_delay', 'security_delay', 'late_aircraft_delay'))}]) AS minutes
+  FROM ontime_rows WHERE "year" IS DISTINCT FROM 'Year' AND unique_carrier <> '')
+SELECT carrier, cause, count(*) AS n_flights, CAST(sum(minutes) AS BIGINT) AS total_minutes,
+       sum(minutes) / sum(sum(minutes)) OVER (PARTITION BY carrier) AS share
+FROM causes WHERE minutes > 0 GROUP BY carrier, cause"""
+
+ROUTE_ADJUSTED_PUNCTUALITY = f"""{FULL_CTE},
+measured AS (
+  SELECT unique_carrier AS carrier, CAST(arr <= 10 AS INTEGER) AS on_time,
+         avg(CAST(arr <= 10 AS INTEGER)) OVER (PARTITION BY origin, dest) AS usual
+  FROM full_flights WHERE arr IS NOT NULL AND unique_carrier <> '' AND origin <> '' AND dest <> '')
+SELECT carrier, count(*) AS n_measured, avg(on_time) AS probability, avg(usual) AS expected FROM measured GROUP BY carrier"""
+
+SCHEDULE_PADDING = f"""{FULL_CTE},
+timed AS (
+  SELECT unique_carrier AS carrier, y AS flight_year, arr, {_int('crs_elapsed_time')} AS planned, {_int('actual_elapsed_time')} AS took, origin, dest
+  FROM full_flights),
+measured AS (
+  SELECT *, median(took) OVER (PARTITION BY origin, dest) AS usual FROM timed
+  WHERE flight_year IS NOT NULL AND arr IS NOT NULL AND planned IS NOT NULL AND took IS NOT NULL AND carrier <> '' AND origin <> '' AND dest <> '')
+SELECT carrier, flight_year, count(*) AS n_measured, avg(CAST(arr <= 10 AS INTEGER)) AS probability, avg(planned - usual) AS avg_padding
+FROM measured GROUP BY carrier, flight_year"""
+
+AIRPORT_DISRUPTION_DAYS = f"""{FULL_CTE},
+daily AS (
+  SELECT origin AS airport, flight_date, count(*) AS n_departures, count(*) FILTER (gone OR dep >= 10) AS n_disrupted
+  FROM full_flights WHERE origin <> '' AND flight_date IS NOT NULL AND (gone OR dep IS NOT NULL) GROUP BY ALL)
+SELECT *, n_disrupted / n_departures AS share, sum(n_disrupted) OVER w / sum(n_departures) OVER w AS usual_share
+FROM daily WINDOW w AS (PARTITION BY airport ORDER BY flight_date - DATE '1970-01-01' RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)"""
+
+FEWEST_LEGS = f"""WITH RECURSIVE legs AS (
+  SELECT DISTINCT {_int('"year"')} AS flight_year, origin, dest FROM ontime_rows
+  WHERE "year" IS DISTINCT FROM 'Year' AND cancelled IS DISTINCT FROM '1' AND {_int('"year"')} IS NOT NULL
+    AND origin <> '' AND dest <> '' AND origin <> dest),
+chains USING KEY (flight_year, origin, dest) AS (
+  SELECT flight_year, origin, dest, 1 AS legs FROM legs
+  UNION
+  SELECT c.flight_year, c.origin, l.dest, min(c.legs) + 1 FROM chains c JOIN legs l ON l.flight_year = c.flight_year AND l.origin = c.dest
+  LEFT JOIN recurring.chains r ON r.flight_year = c.flight_year AND r.origin = c.origin AND r.dest = l.dest
+  WHERE c.origin <> l.dest AND r.legs IS NULL GROUP BY ALL)
+SELECT * FROM chains"""
+
+ALTERNATIVE_AIRPORTS = f"""{FULL_CTE},
+routes AS (
+  SELECT y AS flight_year, origin, dest, count(*) FILTER (gone) AS n_cancelled, count(*) FILTER (NOT gone) AS n_flown
+  FROM full_flights WHERE y IS NOT NULL AND origin <> '' AND dest <> '' GROUP BY ALL),
+places AS (SELECT iata, radians(lat) AS lat, radians(lon) AS lon FROM airport_codes WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+near AS (
+  SELECT a.iata AS origin, b.iata AS alternative,
+         2 * 6371 * asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS distance_km
+  FROM places a JOIN places b ON a.iata <> b.iata)
+SELECT r.flight_year, r.origin, r.dest, alternative, distance_km, r.n_cancelled, f.n_flown
+FROM routes r JOIN near USING (origin)
+JOIN routes f ON f.flight_year = r.flight_year AND f.origin = alternative AND f.dest = r.dest
+WHERE r.n_cancelled > 0 AND f.n_flown > 0 AND distance_km <= 100 AND alternative <> r.dest"""
+
+TAXI_QUEUE_EFFECT = f"""{FULL_CTE},
+out AS (
+  SELECT row_number() OVER () AS id, origin AS airport, taxi, (flight_date - DATE '1970-01-01') * 1440 + dep_minute + dep AS at
+  FROM full_flights WHERE NOT gone AND origin <> '' AND flight_date IS NOT NULL AND dep_minute IS NOT NULL AND dep IS NOT NULL AND taxi >= 0),
+queued AS (
+  SELECT a.id, any_value(a.airport) AS airport, any_value(a.taxi) AS taxi, count(b.id) AS n_ahead
+  FROM out a LEFT JOIN out b ON a.airport = b.airport AND b.at < a.at AND b.at + CAST(b.taxi AS BIGINT) > a.at GROUP BY a.id)
+SELECT airport, n_ahead, count(*) AS n_flights, avg(taxi) AS avg_taxi_out FROM queued GROUP BY airport, n_ahead"""
+
+LINE_COUNTS = f"""SELECT NULLIF(unique_carrier, '') AS carrier, {_int('"year"')} AS y, {_int('month')} AS m, {_int('arr_delay')} AS arr, received_at
+  FROM parsed_lines"""
+
+MONTHLY_PUNCTUALITY_ISSUES = f"""WITH {PARSED_LINES_CTE},
+landed AS (
+  SELECT carrier, make_date(y, m, 1) AS flight_month, CAST(date_trunc('month', received_at) AS DATE) AS issue_month,
+         count(*) FILTER (arr <= 10) AS n_on, count(*) AS n
+  FROM ({LINE_COUNTS}) WHERE carrier IS NOT NULL AND arr IS NOT NULL AND y BETWEEN 1 AND 9999 AND m BETWEEN 1 AND 12 GROUP BY ALL),
+issues AS (
+  SELECT carrier, flight_month, issue_month, CAST(sum(n_on) OVER w AS BIGINT) AS n_on_schedule, CAST(sum(n) OVER w AS BIGINT) AS n_measured
+  FROM landed WINDOW w AS (PARTITION BY carrier, flight_month ORDER BY issue_month))
+SELECT *, n_on_schedule / n_measured AS probability,
+       lag(n_on_schedule / n_measured) OVER (PARTITION BY carrier, flight_month ORDER BY issue_month) AS previous_probability
+FROM issues"""
+
+STREAM_DAILY_ON_SCHEDULE = f"""WITH {PARSED_LINES_CTE}
+SELECT carrier, CAST(received_at AS DATE) AS landing_day, count(*) FILTER (arr <= 10) AS n_on_schedule, count(*) AS n_measured,
+       n_on_schedule / n_measured AS probability
+FROM ({LINE_COUNTS}) WHERE carrier IS NOT NULL AND arr IS NOT NULL
+  AND CAST(received_at AS DATE) + 33 <= (SELECT max(received_at) FROM ontime_lines)
+GROUP BY carrier, landing_day"""

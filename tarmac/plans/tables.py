@@ -51,7 +51,8 @@ def load_archives(spark: SparkSession, rows_path: str, table_path: str, years: I
     # An archive without flights has no partition to replace the old one with.
     loaded = {row[0] for row in flights.select(PARTITION_COLUMN).distinct().collect()}
     for name in {archive_file_name(year) for year in years} - loaded:
-        save_table(flights.filter("false").drop(PARTITION_COLUMN), f"{table_path}/{PARTITION_COLUMN}={name}")
+        folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(PARTITION_COLUMN, name)
+        save_table(flights.filter("false").drop(PARTITION_COLUMN), f"{table_path}/{folder}")
 
 
 def archive_names(spark: SparkSession, rows_path: str) -> list[str]:

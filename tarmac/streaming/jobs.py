@@ -72,3 +72,8 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop file: lines, header lines, data lines and first and last arrival."""
     return _run(spark, tables_dir, "file_arrivals", pipelines.start_file_arrivals)
+
+
+def stream_daily_on_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's on-schedule probability per landing day, once the day is closed."""
+    return _run(spark, tables_dir, "daily_on_schedule", pipelines.start_daily_on_schedule, _appended)

@@ -12,6 +12,8 @@ progress in a checkpoint folder, so a stopped job resumes where it left off:
   current result as a whole each micro-batch, beside the last one, so readers
   (``current_result``) always find a whole result;
 * ``start_late_lines`` appends lines that land over 31 days after the flight;
+* ``start_daily_on_schedule`` appends each landing day's figures once, when
+  the day is closed to late lines;
 * ``start_file_arrivals`` keeps per-file line counts and arrival times.
 """
 
@@ -30,8 +32,9 @@ from tarmac.functions.columns import (
     cancelled_flag,
     int32_or_null,
 )
+from tarmac.functions.csvline import clean_line, fields_from_array, split_csv_line
 from tarmac.operators.cancellations import reason_counts
-from tarmac.operators.punctuality import on_schedule_probability
+from tarmac.operators.punctuality import on_schedule_expr, on_schedule_probability
 from tarmac.operators.ranking import extremes
 from tarmac.operators.taxi import avg_taxi
 from tarmac.sources.lines import parsed_lines_with_arrival, read_landed_lines_stream
@@ -39,6 +42,9 @@ from tarmac.sources.sinks import remove_written, save_table
 
 LATE_AFTER_DAYS = 31
 
+# Drop files span a month, and resent lines follow within hours.
+DAILY_LATENESS = "32 days"
+
 STREAM_FLIGHT_COLUMNS = [
     "line_id", "file_name", "flight_year", "month", "carrier", "origin", "dest",
     "arr_delay", "dep_delay", "taxi_in", "taxi_out", "cancelled", "cancellation_code",
@@ -235,6 +241,44 @@ def start_late_lines(spark: SparkSession, landing: str, out_path: str, checkpoin
     return _trigger(writer, available_now, interval).start()
 
 
+def daily_on_schedule(lines: DataFrame, lateness: str) -> DataFrame:
+    """On-schedule probability per carrier and day of landing, for lines that
+    land at most ``lateness`` behind the newest one.
+
+    Every line moves the clock, headers and unmeasured ones included.  Filters
+    on lines or groups would be applied before the clock sees them, so lines
+    that don't count are told apart within the aggregate.  Local times are
+    taken as UTC, so days end at their own midnight in any session time zone.
+    """
+    at = F.make_timestamp(*[F.extract(F.lit(part), "received_at") for part in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")], F.lit("UTC"))
+    counts = F.col("carrier").isNotNull() & F.col("arr_delay").isNotNull()
+    split = lines.withColumn("at", at).withWatermark("at", lateness).select(
+        "at", split_csv_line(clean_line("line")).alias("_fields"))
+    named = split.select("at", *fields_from_array(F.col("_fields")))
+    typed = named.select("at", blank_to_null("unique_carrier").alias("carrier"), int32_or_null("arr_delay").alias("arr_delay"))
+    return (typed.groupBy(F.window("at", "1 day").alias("day"), "carrier")
+            .agg(F.count_if(counts & on_schedule_expr()).alias("n_on_schedule"), F.count_if(counts).alias("n_measured"))
+            .where("n_measured > 0")
+            .select("carrier", F.date_from_unix_date((F.unix_seconds("day.start") / 86400).cast("int")).alias("landing_day"), "n_on_schedule", "n_measured",
+                    (F.col("n_on_schedule") / F.col("n_measured")).alias("probability")))
+
+
+def start_daily_on_schedule(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
+                            available_now: bool = False, interval: str = "1 minute",
+                            state_partitions: int = STATE_PARTITIONS, lateness: str = DAILY_LATENESS,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each landing day's figures once, after the day has closed.
+
+    State holds the carriers of the days still open.  Files must land in the
+    order of their lines' arrival, give or take ``lateness``.
+    """
+    daily = daily_on_schedule(read_landed_lines_stream(spark, landing, max_files_per_trigger), lateness)
+    writer = (daily.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out_path))
+    with _starting_with(spark, {SHUFFLE_PARTITIONS_KEY: str(state_partitions)}):
+        return _trigger(writer, available_now, interval).start()
+
+
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -68,6 +68,16 @@ CASES = {
     "taxi_report_min_movements": (jobs.taxi_report_min_movements, sql.TAXI_REPORT_MIN_MOVEMENTS),
     "cancellation_reason_shares": (jobs.cancellation_reason_shares, sql.CANCELLATION_REASON_SHARES),
     "archive_on_schedule_drift": (jobs.archive_on_schedule_drift, sql.ARCHIVE_ON_SCHEDULE_DRIFT),
+    "delay_minutes_by_cause": (jobs.delay_minutes_by_cause, sql.DELAY_MINUTES_BY_CAUSE),
+    "route_adjusted_punctuality": (jobs.route_adjusted_punctuality, sql.ROUTE_ADJUSTED_PUNCTUALITY),
+    "schedule_padding": (jobs.schedule_padding, sql.SCHEDULE_PADDING),
+    "airport_disruption_days": (jobs.airport_disruption_days, sql.AIRPORT_DISRUPTION_DAYS),
+    "aircraft_rotations": (jobs.aircraft_rotations, sql.AIRCRAFT_ROTATIONS),
+    "missed_connections": (jobs.missed_connections, sql.MISSED_CONNECTIONS),
+    "alternative_airports": (jobs.alternative_airports, sql.ALTERNATIVE_AIRPORTS),
+    "taxi_queue_effect": (jobs.taxi_queue_effect, sql.TAXI_QUEUE_EFFECT),
+    "monthly_punctuality_issues": (jobs.monthly_punctuality_issues, sql.MONTHLY_PUNCTUALITY_ISSUES),
+    "merge_landed_flights": (jobs.merge_landed_flights, sql.MERGE_LANDED_FLIGHTS),
     "stream_ingest_lines": (streams.stream_ingest_lines, sql.STREAM_INGEST_LINES),
     "stream_on_schedule": (streams.stream_on_schedule, sql.STREAM_ON_SCHEDULE),
     "stream_taxi_averages": (streams.stream_taxi_averages, sql.STREAM_TAXI_AVERAGES),
@@ -75,6 +85,7 @@ CASES = {
     "stream_extremes_report": (streams.stream_extremes_report, sql.STREAM_EXTREMES_REPORT),
     "stream_late_lines": (streams.stream_late_lines, sql.STREAM_LATE_LINES),
     "stream_file_arrivals": (streams.stream_file_arrivals, sql.STREAM_FILE_ARRIVALS),
+    "stream_daily_on_schedule": (streams.stream_daily_on_schedule, sql.STREAM_DAILY_ON_SCHEDULE),
 }
 
 TABLES = ["ontime_rows", "ontime_lines", "carrier_codes", "airport_codes"]
@@ -111,7 +122,15 @@ def folder(request, data_dir):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, folder, name):
-    job, query = CASES[name]
+    compare(spark, folder, *CASES[name])
+
+
+def test_fewest_legs_match_reference_sql(spark, data_dir):
+    """The smallest tables: larger ones give millions of pairs."""
+    compare(spark, os.path.join(data_dir, "sf0.001"), jobs.fewest_legs, sql.FEWEST_LEGS)
+
+
+def compare(spark, folder, job, query):
     got = job(spark, folder)
     rel = _duck(folder).sql(query)
     assert got.columns == rel.columns

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.csvline import split_csv_line
@@ -20,13 +21,12 @@ def test_unpaired_quotes_split_from_the_left(spark):
     assert {r.line: r.f for r in got} == lines
 
 
-def test_reload_without_flights_empties_the_archive(spark, scratch):
-    header = {"year": "Year"}
-    rows = raw_rows(spark, [{"src_file": "2007.csv.bz2", "year": "2007"}, {"src_file": "2008.csv.bz2"}, {"src_file": "2008.csv.bz2"}])
-    rows.write.parquet(f"{scratch}/first")
-    raw_rows(spark, [{"src_file": "2008.csv.bz2", **header}]).write.parquet(f"{scratch}/second")
-    load_archives(spark, f"{scratch}/first", f"{scratch}/table", [2007, 2008])
-    load_archives(spark, f"{scratch}/second", f"{scratch}/table", [2008])
+@pytest.mark.parametrize("name", ["2008.csv.bz2", "2008:late = 100%.csv"])
+def test_reload_without_flights_empties_the_archive(spark, scratch, name):
+    raw_rows(spark, [{"src_file": "2007.csv.bz2", "year": "2007"}, {"src_file": name}, {"src_file": name}]).write.parquet(f"{scratch}/first")
+    raw_rows(spark, [{"src_file": name, "year": "Year"}]).write.parquet(f"{scratch}/second")
+    load_archives(spark, f"{scratch}/first", f"{scratch}/table", [2007, name])
+    load_archives(spark, f"{scratch}/second", f"{scratch}/table", [name])
     left = read_flights_table(spark, f"{scratch}/table").select("src_file").collect()
     assert [r.src_file for r in left] == ["2007.csv.bz2"]
 

@@ -120,3 +120,29 @@ def test_running_taxi_and_reasons_resume_after_restart(spark, scratch):
     assert taxi["AAA"] == (37, 4) and taxi["BBB"] == (19, 5)
     why = {r.reason: r.n_cancelled for r in pipelines.current_result(spark, why_out).collect()}
     assert why == {"weather": 1, "no reason given": 1}
+
+
+@pytest.mark.parametrize("files_at_once", [None, 1, 2])
+def test_days_are_emitted_once_closed(spark, scratch, files_at_once):
+    """However the files are cut into batches, and with a stop in between."""
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "daily", "ckpt"))
+
+    def run():
+        pipelines.start_daily_on_schedule(spark, landing, out, ckpt, available_now=True, lateness="2 days",
+                                          max_files_per_trigger=files_at_once).awaitTermination()
+        rows = spark.read.parquet(out).orderBy("landing_day", "carrier").collect()
+        return [(r.carrier, r.landing_day.day, r.n_on_schedule, r.n_measured) for r in rows]
+
+    _land(spark, landing, "f1", 0, [HEADER, _data_line("QK", "5"), _data_line("", "5")], dt.datetime(2004, 3, 1, 23, 59, 59, 999999))
+    _land(spark, landing, "f2", 10, [_data_line("QK", "20"), _data_line("ZZ", "NA")], dt.datetime(2004, 3, 3, 12))
+    assert run() == []
+    _land(spark, landing, "f3", 20, [_data_line("QK", "7")], dt.datetime(2004, 3, 1, 13))
+    _land(spark, landing, "f4", 30, [_data_line("QK", "7")], dt.datetime(2004, 3, 3, 23, 59, 59, 999999))
+    assert run() == []
+    # A header alone moves the clock to the midnight that closes the first day.
+    _land(spark, landing, "f5", 40, [HEADER], dt.datetime(2004, 3, 4))
+    first = [("QK", 1, 2, 2)]
+    assert run() == first
+    assert run() == first
+    _land(spark, landing, "f6", 50, [HEADER], dt.datetime(2004, 3, 9))
+    assert run() == [*first, ("QK", 3, 1, 2)]
