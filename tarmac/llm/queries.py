@@ -7,6 +7,7 @@ lists that would be too long to compare by eye.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,11 @@ from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.personal_data import personal_data
 from tarmac.llm.quality import quality_rules
+from tarmac.llm.repeats import remove_repeats
 from tarmac.llm.resampling import resample
-from tarmac.llm.tables import own_dir
+from tarmac.llm.tables import own_dir, saved
 from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.llm.vector_codes import compress_vectors
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +111,21 @@ def importance_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     wanted = labels.filter("quality IS NOT NULL AND toxic IS NOT NULL").agg(F.avg(good.cast("double"))).first()[0]
     return resample(_documents(spark, tables_dir), labels.filter(good).select("doc_id"), share=wanted or 0.0)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-part codes of all vectors, their errors, those of all vectors with
+    the same label, and a digest of the codebooks."""
+    rows, codebooks = compress_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    rows = saved(rows, "vector-codes")
+    labels = saved(rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(str(x) for x in codebooks.reshape(-1)).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "")
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes left per document once strings of 400 bytes that occur twice are removed."""
+    return remove_repeats(_documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))

@@ -77,6 +77,18 @@ def codes_between(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
     return mix(out)
 
 
+class ByteCodes:
+    """64-bit codes of any ranges of some bytes, from prefix sums."""
+
+    def __init__(self, data: np.ndarray):
+        power, self._inverse = _powers(max(len(data), SEGMENT_BYTES) + 1)
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_LETTER[data] * power[: len(data)], out=self._total[1:])
+
+    def of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._total[end] - self._total[begin]) * self._inverse[begin] + (end - begin).astype(np.uint64))
+
+
 def totals(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive ``edges``."""
     running = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
