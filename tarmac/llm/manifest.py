@@ -7,7 +7,8 @@ siblings on the way up: folding them into its hash must give the root.
 
 Levels are built one after the other and stored as links: a node, its parent,
 and the digests to its left and right.  A recursive query then climbs from all
-leaves at once.  No source is ordered in one task: records are sorted across
+leaves at once.  It stops at landings a few levels up, each shared by hundreds
+of leaves; the rest of the way is climbed once for each landing.  No source is ordered in one task: records are sorted across
 all tasks, and places follow from the tasks' counts.
 """
 
@@ -23,13 +24,23 @@ from tarmac.llm.tables import saved
 FANOUT = 3
 ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+# From every leaf to its landing: the hash on the way up, and the siblings passed.
 CLIMB = """
 WITH RECURSIVE climb (row, node, folded, proof) AS (
   SELECT row, node, unhex(received), X'' FROM {leaves}
   UNION ALL
   SELECT row, parent, unhex(sha2(lower(hex(concat(before, folded, after))), 256)), concat(proof, before, after)
   FROM climb JOIN {links} USING (node))
-SELECT row, lower(hex(folded)) AS folded_root, sha2(lower(hex(proof)), 256) AS proof_sha256 FROM climb WHERE node = :root
+SELECT * FROM climb
+"""
+
+# From every landing to the root: the siblings to pass on each step.
+CLIMB_ON = """
+WITH RECURSIVE climb (landing, node, steps) AS (
+  SELECT node, node, CAST(array() AS ARRAY<STRUCT<before: BINARY, after: BINARY>>) FROM {landings}
+  UNION ALL
+  SELECT landing, parent, array_append(steps, struct(before, after)) FROM climb JOIN {links} USING (node))
+SELECT landing AS node, steps FROM climb WHERE node = :root
 """
 
 
@@ -58,8 +69,8 @@ def _node(tree: Column, level: int, spot: Column) -> Column:
     return F.concat_ws("/", tree, F.lit(level), spot)
 
 
-def _grow(nodes: DataFrame, widest: int) -> tuple[DataFrame | None, DataFrame]:
-    """Links of some trees, and the trees' roots.
+def _grow(nodes: DataFrame, widest: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Links of some trees, and the trees' roots, by level.
 
     ``nodes`` has ``node``, ``tree``, ``spot``, ``width`` (the nodes of the tree
     on this level) and ``digest``.
@@ -82,10 +93,10 @@ def _grow(nodes: DataFrame, widest: int) -> tuple[DataFrame | None, DataFrame]:
                      .select("node", "parent", side(F.lit(1), at).alias("before"), side(at + 2, F.greatest(size - at - 1, F.lit(0))).alias("after")))
         nodes = runs.select(F.col("parent").alias("node"), "tree", F.col("run").alias("spot"), "width", "digest")
         roots.append(nodes.where("width = 1"))
-    return (reduce(DataFrame.unionAll, links) if links else None), reduce(DataFrame.unionAll, roots)
+    return links, roots
 
 
-def prove_records(records: DataFrame, source: str, key: str, leaf: str, received: str) -> DataFrame:
+def prove_records(records: DataFrame, source: str, key: str, leaf: str, received: str, landing: int = 5) -> DataFrame:
     """Build the manifest of ``records`` from their hashes in ``leaf``, and check
     the hashes in ``received`` against it.
 
@@ -98,6 +109,7 @@ def prove_records(records: DataFrame, source: str, key: str, leaf: str, received
     first.  Rows that repeat a key are leaves of their own, in order of their
     hashes.  Hashes must not be NULL.  An empty table has no root and gives no
     rows; a single record is its own root.  Other columns are ignored.
+    ``landing`` is the level of the landings; it leaves the result as it is.
     """
     spark = records.sparkSession
     order = [F.col("source").asc_nulls_first(), F.col("key").asc_nulls_first(), "leaf", "received"]
@@ -112,23 +124,32 @@ def prove_records(records: DataFrame, source: str, key: str, leaf: str, received
     placed = saved(placed.join(trees, placed["source"].eqNullSafe(F.col("_source"))).select(
         "row", "key", "leaf", "received", "tree", "width", "spot", _node(F.col("tree"), 0, F.col("spot")).alias("node")), "manifest-places")
 
-    low, subroots = _grow(placed.select("node", "tree", "spot", "width", F.col("leaf").alias("digest")), widest or 0)
-    subroots = saved(subroots, "manifest-roots")
+    low, roots = _grow(placed.select("node", "tree", "spot", "width", F.col("leaf").alias("digest")), widest or 0)
+    subroots = saved(reduce(DataFrame.unionAll, roots), "manifest-roots")
     high, top = _grow(subroots.select("node", F.lit("all").alias("tree"), F.col("tree").alias("spot"),
                                       F.lit(n_sources).alias("width"), "digest"), n_sources)
-    root = top.select("node", "digest").first()
-    if root is None:
-        root = ("", "")
-    links = [x for x in (low, high) if x is not None]
+    root = reduce(DataFrame.unionAll, top).select("node", "digest").first() or ("", "")
     none = spark.createDataFrame([], "node STRING, parent STRING, before BINARY, after BINARY")
-    links = saved(reduce(DataFrame.unionAll, links, none), "manifest-links")
+    to_landing, onward = (saved(reduce(DataFrame.unionAll, links, none), "manifest-links") for links in (low[:landing], low[landing:] + high))
+    landings = reduce(DataFrame.unionAll, roots[:landing]).select("node")
+    if len(low) >= landing:
+        landings = landings.unionAll(low[landing - 1].select(F.col("parent").alias("node")).distinct())
 
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
     try:
-        proofs = saved(spark.sql(CLIMB, leaves=placed.select("row", "node", "received"), links=links, args={"root": root[0]}), "manifest-proofs")
+        steps = saved(spark.sql(CLIMB_ON, landings=landings, links=onward, args={"root": root[0]}), "manifest-steps")
+        proofs = saved(spark.sql(CLIMB, leaves=placed.select("row", "node", "received"), links=to_landing).join(steps, "node").select(
+            "row", F.lower(F.hex(F.aggregate("steps", F.col("folded"), _fold))).alias("folded_root"),
+            F.sha2(F.lower(F.hex(F.aggregate("steps", F.col("proof"), lambda proof, x: F.concat(proof, x["before"], x["after"])))), 256)
+            .alias("proof_sha256")), "manifest-proofs")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     return (placed.join(proofs, "row").join(subroots.select("tree", F.col("digest").alias("subroot")), "tree")
             .select(F.col("key").alias(key), "leaf", "subroot", F.lit(root[1]).alias("root"), "proof_sha256", "folded_root",
                     (F.col("folded_root") == root[1]).alias("verified")))
+
+
+def _fold(folded: Column, step: Column) -> Column:
+    """The parent's hash from a node's hash and its siblings."""
+    return F.unhex(F.sha2(F.lower(F.hex(F.concat(step["before"], folded, step["after"]))), 256))

@@ -124,12 +124,13 @@ def climb(nodes):
     return nodes[0], siblings
 
 
-def test_manifest(spark):
+@pytest.mark.parametrize("landing", [1, 3, 5])
+def test_manifest(spark, landing):
     """Sources of 1 to 30 records, one of them NULL; every fifth record arrives damaged."""
     rows = [(source, 100 * n + i, f"{source} {i}") for n, source in ((30, "b"), (1, "a"), (9, None), (2, "é"), (4, "z")) for i in range(n)]
     hashes = [(source, key, sha(text), sha(text + "!" * (key % 5 == 0)), 1) for source, key, text in rows]
     got = {r.key: r for r in prove_records(spark.createDataFrame(hashes, "source STRING, key BIGINT, leaf STRING, received STRING, row INT"),
-                                           "source", "key", "leaf", "received").collect()}
+                                           "source", "key", "leaf", "received", landing).collect()}
     groups = {source: sorted(h for h in hashes if h[0] == source) for source in (None, "a", "b", "z", "é")}
     trees = [climb([h[2] for h in group]) for group in groups.values()]
     root, above = climb([subroot for subroot, _ in trees])
