@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.running import running_totals
+
 PHRASES = {
     "under the mit license": "mit",
     "apache license version 2": "apache-2",
@@ -59,16 +61,12 @@ def _count(words: Column) -> Column:
     return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))
 
 
-def _places(phrase: str) -> Column:
-    """Where a phrase starts in ``plain``, counted in words."""
+def _strides(phrase: str) -> Column:
+    """The words from the end of each place of a phrase in ``plain`` to the next."""
     size = len(phrase.split())
-    parts = F.split("plain", f" {phrase}(?= |$)")
-    before = F.transform(F.slice(parts, 1, F.size(parts) - 1), _count)
-    walk = F.aggregate(
-        before, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("found")),
-        lambda s, n: F.struct((s["at"] + n + size).alias("at"), F.concat(s["found"], F.array(s["at"] + n)).alias("found")),
-        lambda s: s["found"])
-    return F.when(F.contains("plain", F.lit(f" {phrase}")), walk).otherwise(F.array().cast("array<int>"))
+    parts = F.split("plain", rf" {phrase}(?= |\z)")
+    before = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: _count(part) + size)
+    return F.when(F.contains("plain", F.lit(f" {phrase}")), before).otherwise(F.array().cast("array<int>"))
 
 
 def word_rarity(docs: DataFrame) -> dict[str, float]:
@@ -102,7 +100,8 @@ def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
     best notice's share, else 0).
 
     NULL and empty texts have no words and no labels.  Every row is looked at
-    by itself, repeated ids too; other columns are ignored.
+    by itself, repeated ids too; the work for a very long one grows with its
+    length.  Other columns are ignored.
     """
     rarity = word_rarity(docs)
     index: dict[str, list[Column]] = {}
@@ -118,7 +117,9 @@ def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     rows = docs.select("doc_id", plain_words(F.coalesce("text", F.lit(""))).alias("plain"))
     rows = rows.withColumn("plain", F.when(F.col("plain") == " ", "").otherwise(F.col("plain")))
-    rows = rows.withColumns({f"places {phrase}": _places(phrase) for phrase in PHRASES})
+    rows = rows.withColumns({f"strides {phrase}": _strides(phrase) for phrase in PHRASES})
+    rows = rows.withColumns({f"places {phrase}": F.transform(running_totals(f"strides {phrase}"), lambda end: end - len(phrase.split()))
+                             for phrase in PHRASES})
     keys = reduce(lambda a, b: a | b, [F.contains("plain", F.lit(f" {key}")) for key in sorted({key for _, key, _ in NOTICES})])
     rows = rows.withColumn("words", F.when(keys, F.split(F.ltrim("plain"), " ")))
 
@@ -135,7 +136,8 @@ def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
         wanted = notice.split()
         total = sum(rarity[word] for word in wanted)
         own = F.array_sort(F.transform(F.filter("starts", lambda x: x["notice"] == k), lambda x: x["start"]))
-        agreed = F.array_distinct(F.filter(own, lambda x, i: (i > 0) & (F.get(own, i - 1) == x)))
+        next_one = F.slice(own, F.lit(2), F.greatest(F.size(own), F.lit(1)))
+        agreed = F.array_distinct(F.array_compact(F.zip_with(own, next_one, lambda a, b: F.when(a == b, a))))
 
         def weight(start: Column) -> Column:
             stand = [F.when(F.get("words", start + i) == word, rarity[word] / total).otherwise(0.0) for i, word in enumerate(wanted)]

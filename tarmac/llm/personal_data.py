@@ -20,6 +20,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.running import running_totals
 from tarmac.llm.tables import saved
 
 # Leftmost matches.  A pattern may begin where a run begins or where the last
@@ -40,19 +41,28 @@ LABELERS = ["form", "listed", "context"]
 BUCKETS = 1024
 
 
-def _matches(pattern: str) -> Column:
-    """All matches of a pattern in ``text``: ``begin``, ``stop`` and ``value``."""
-    values, gaps = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
-    kind = "array<struct<begin:int,stop:int,value:string>>"
+def _with_matches(text: DataFrame, patterns: dict[str, tuple[str, Column]]) -> DataFrame:
+    """``text`` with a column for each pattern: its matches, as ``begin``,
+    ``stop``, ``value`` and up to 24 characters ``before``.
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        stop = begin + F.length(pair["value"])
-        own = F.struct(begin.alias("begin"), stop.alias("stop"), pair["value"].alias("value"))
-        return F.struct(stop.alias("at"), F.concat(state["found"], F.array(own)).alias("found"))
-
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(gaps) - 1), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")), add, lambda state: state["found"])
+    Texts are cut at the matches, and places follow from the lengths of the
+    parts, so the work grows with the text and not with matches times text.
+    """
+    none = F.array().cast("array<string>")
+    for name, (pattern, possible) in patterns.items():
+        values, gaps = f"values {name}", f"gaps {name}"
+        text = text.withColumn(values, F.when(possible, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none))
+        text = text.withColumn(gaps, F.when(F.size(values) > 0, F.slice(F.split("text", pattern, -1), F.lit(1), F.size(values))).otherwise(none))
+        text = text.withColumn(f"sizes {name}", F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
+        text = text.withColumn(f"stops {name}", running_totals(f"sizes {name}"))
+        # What stands before a match: its gap, and the gap and match before that.
+        earlier = F.concat(F.array(F.lit("")), F.zip_with(gaps, values, lambda gap, value: F.right(F.concat(gap, value), F.lit(24))))
+        before = F.zip_with(gaps, F.slice(earlier, F.lit(1), F.size(values)), lambda gap, last: F.right(F.concat(last, F.right(gap, F.lit(24))), F.lit(24)))
+        found = F.zip_with(F.zip_with(values, before, lambda value, left: F.struct(value.alias("value"), left.alias("before"))), f"stops {name}",
+                           lambda x, stop: F.struct((stop - F.length(x["value"])).alias("begin"), stop.alias("stop"),
+                                                    x["value"].alias("value"), x["before"].alias("before")))
+        text = text.withColumn(name, found).drop(values, gaps, f"sizes {name}", f"stops {name}")
+    return text
 
 
 def _digits(value: Column) -> Column:
@@ -71,21 +81,17 @@ def _is_card(value: Column) -> Column:
 def _spans(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: the certain spans, and the doubtful ones with the
     text before them."""
-    none = F.array().cast("array<struct<begin:int,stop:int,value:string>>")
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.monotonically_increasing_id())
     numeric = F.col("text").rlike("[0-9]")
-    found = text.select(
-        "row", "doc_id", "text", F.when(F.contains("text", F.lit("@")), _matches(EMAIL)).otherwise(none).alias("email"),
-        *[F.when(numeric, _matches(pattern)).otherwise(none).alias(name)
-          for name, pattern in (("ip", IP), ("digits", CARD), ("phone", PHONE), ("token", TOKEN))])
+    found = _with_matches(text, {"email": (EMAIL, F.contains("text", F.lit("@"))), "ip": (IP, numeric), "digits": (CARD, numeric),
+                                 "phone": (PHONE, numeric), "token": (TOKEN, numeric)})
 
     def sure(name: str, kind: str, test) -> Column:
         return F.transform(F.filter(name, lambda x: test(x["value"])), lambda x: F.struct(F.lit(kind).alias("kind"), x["begin"].alias("begin"), x["stop"].alias("stop")))
 
     def doubtful(name: str, kind: str, test) -> Column:
         return F.transform(F.filter(name, lambda x: test(x["value"])), lambda x: F.struct(
-            F.lit(kind).alias("kind"), x["begin"].alias("begin"), x["stop"].alias("stop"), x["value"].alias("value"),
-            F.substring(F.col("text"), F.greatest(x["begin"] - 23, F.lit(1)), F.least(x["begin"], F.lit(24))).alias("before")))
+            F.lit(kind).alias("kind"), x["begin"].alias("begin"), x["stop"].alias("stop"), x["value"].alias("value"), x["before"].alias("before")))
 
     return found.select(
         "row", "doc_id",
@@ -160,7 +166,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     and place.
 
     NULL and empty texts have no spans.  Every row is judged by itself,
-    repeated ids too; other columns are ignored.
+    repeated ids too; the work for a very long text grows with its length.
+    Other columns are ignored.
     """
     found = saved(_spans(docs), "spans")
     private = (_classified(found.select("row", F.inline("doubtful"))).groupBy("row")

@@ -16,6 +16,7 @@ knowing the others.  Parts can be memory-mapped.
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -44,12 +45,13 @@ _SOLID = ((_BYTE > 0x20) & (_BYTE < 0x7F)) | ((_BYTE >= 0xC3) & (_BYTE <= 0xDF))
 _SEEN = (_BYTE > 0x20) & (_BYTE < 0x7F)
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pieces(data: np.ndarray, offsets: np.ndarray, special: re.Pattern[bytes] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of pieces that a byte-level BPE tokenizer encodes apart.
 
     It never joins a blank to what stands before it, a letter to a sign after
     it, or a single line break to its neighbours.  A cut is made only where the
-    bytes around prove such a place, so runs of white space stay whole.
+    bytes around prove such a place, so runs of white space stay whole.  Each
+    match of ``special`` within a text is a piece of its own.
     """
     cut = np.zeros(len(data) + 1, bool)
     before, after = data[:-1], data[1:]
@@ -58,6 +60,11 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cut[1:-2] |= (after[:-1] == 0x20) & _SOLID[after[1:]]
     cut[2:-1] |= (before[1:] == 0x0A) & _SEEN[before[:-1]] & _SOLID[after[1:]]
     cut[offsets] = True
+    for match in special.finditer(data.tobytes()) if special else ():
+        begin, end = match.span()
+        if np.searchsorted(offsets, begin, side="right") == np.searchsorted(offsets, end):
+            cut[begin + 1 : end] = False
+            cut[[begin, end]] = True
     at = np.flatnonzero(cut)
     return at[:-1], at[1:]
 
@@ -65,18 +72,20 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class PieceEncoder:
     """A byte-level BPE tokenizer that encodes each piece of text once.
 
-    Strings of special tokens inside a text are ordinary text.
+    A special token's string inside a text becomes that token, as the
+    tokenizer has it.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = sorted((token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[int, bytes] = {}
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each with the end id, and their numbers."""
-        begin, end = pieces(data, offsets)
+        begin, end = pieces(data, offsets, self.special)
         codes, first, which = np.unique(codes_between(data, begin, end), return_index=True, return_inverse=True)
         found = list(map(self.known.get, codes.tolist()))
         new = [k for k, ids in enumerate(found) if ids is None]

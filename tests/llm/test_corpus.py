@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions on small, made-up texts."""
 
+import os
 import re
 import zlib
 from collections import Counter
@@ -8,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import deduplicate
 from tarmac.llm.chat import format_conversations, read_back
@@ -19,6 +21,9 @@ from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.personal_data import personal_data, reliabilities
 from tarmac.llm.quality import clean_documents, quality_rules
 from tarmac.llm.resampling import resample
+from tarmac.llm.running import running_totals
+from tarmac.llm.tables import own_dir
+from tarmac.llm.token_files import PieceEncoder, read_token_files, write_token_files
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -252,13 +257,6 @@ def test_resampling_leaves_out_few_telling_words(spark):
 
 
 def test_token_files(spark, docs, texts, nothing):
-    import os
-
-    from tokenizers import Tokenizer
-
-    from tarmac.llm.tables import own_dir
-    from tarmac.llm.token_files import read_token_files, write_token_files
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = own_dir(spark, "tokens-test")
     write_token_files(docs, path, folder, end_id=2)
@@ -270,3 +268,37 @@ def test_token_files(spark, docs, texts, nothing):
     empty = own_dir(spark, "tokens-test")
     write_token_files(nothing, path, empty, end_id=2)
     assert read_token_files(spark, empty).count() == 0
+
+
+def test_long_texts_of_matches(spark):
+    """Made-up texts of 20,000 addresses and 4,000 notices: every one is found."""
+    n = 20_000
+    text = ";é ".join(["10.0.0.1"] * n)
+    (row,) = personal_data(spark.createDataFrame([(1, text)], "doc_id BIGINT, text STRING")).collect()
+    assert [(x.kind, x.begin, x.stop) for x in row.base] == [("ip", 11 * k, 11 * k + 8) for k in range(n)]
+    (row,) = licence_notices(spark.createDataFrame([(1, "so: under the MIT license. " * 4000)], "doc_id BIGINT, text STRING")).collect()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (20_000, 4000, 1, 19_996, "mit")
+
+
+def test_a_phrase_ends_where_its_last_word_does(spark):
+    """U+0085 belongs to the word before it, though it also ends a line."""
+    docs = spark.createDataFrame([(1, "cc by nc\u0085"), (2, "cc by nc\n"), (3, "under the mit license cc by nc")], "doc_id BIGINT, text STRING")
+    assert [(r.n_base, r.base_labels) for r in licence_notices(docs).orderBy("doc_id").collect()] == [(0, ""), (1, "cc-by-nc"), (2, "cc-by-nc,mit")]
+
+
+@pytest.mark.parametrize("sizes", [[], [3], list(range(128)), [1] * 257])
+def test_running_totals(spark, sizes):
+    row = spark.createDataFrame([(sizes,)], "sizes ARRAY<INT>").select(running_totals("sizes").alias("totals")).first()
+    assert row.totals == np.cumsum(sizes).tolist()
+
+
+def test_special_strings_in_texts_become_special_tokens():
+    """Made-up texts that hold the tokenizer's own control strings, whole and cut."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    texts = ["", *special, *(f"a {x}, b{x}{x}\n" for x in special), *(x[:-1] for x in special), *(x[-1:] + " c" for x in special)]
+    data = [text.encode() for text in texts]
+    offsets = np.cumsum([0, *map(len, data)])
+    ids, count = PieceEncoder(path).encode(np.frombuffer(b"".join(data), np.uint8), offsets, 2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])] == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
