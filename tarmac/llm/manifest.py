@@ -119,7 +119,9 @@ def prove_records(records: DataFrame, source: str, key: str, leaf: str, received
     sources = saved(leaves.groupBy("source").agg(F.count("*").alias("width")).orderBy(F.col("source").asc_nulls_first())
                     .withColumn("row", F.monotonically_increasing_id()), "manifest-sources")
     n_sources, widest = sources.agg(F.count("*"), F.max("width")).first()
-    trees = _numbered(sources.withColumn("all", F.lit(0)), "all").select(F.col("source").alias("_source"), "width", F.col("spot").alias("tree"))
+    # Written, so that its true size decides how it meets all leaves of a large source.
+    trees = saved(_numbered(sources.withColumn("all", F.lit(0)), "all")
+                  .select(F.col("source").alias("_source"), "width", F.col("spot").alias("tree")), "manifest-trees")
     placed = _numbered(leaves, "source")
     placed = saved(placed.join(trees, placed["source"].eqNullSafe(F.col("_source"))).select(
         "row", "key", "leaf", "received", "tree", "width", "spot", _node(F.col("tree"), 0, F.col("spot")).alias("node")), "manifest-places")
