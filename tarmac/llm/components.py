@@ -25,8 +25,10 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, are hung on the smallest node it knows.
     The number of rounds grows with the logarithm of the longest chain, and
     the table never grows.  Node ids are all that is shuffled; a node with
-    very many neighbours is combined before the shuffle, and its join is one
-    that Spark can split.  NULL ends and self-links are ignored.
+    very many neighbours is combined before the shuffle.  The smallest
+    neighbours are written before they are joined back, so that Spark sees two
+    plain tables and can split such a node's rows over tasks.  NULL ends and
+    self-links are ignored.
     """
     edges = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .filter("a > b").distinct(), "edges")
@@ -34,8 +36,9 @@ def components(edges: DataFrame) -> DataFrame:
     while (now := _checksum(edges)) != seen:
         seen = now
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_least(both), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = _least(large)
+        large = both.join(saved(_least(both), "least"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = saved(large, "larger")
+        low = saved(_least(large), "least")
         small = large.join(low, "a").filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = saved(small.unionAll(low.select("a", F.col("low").alias("b"))).filter("a > b").distinct(), "edges")
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(

@@ -9,16 +9,22 @@
    never number more than documents times bands.
 3. *Families*: documents joined by stars, directly or not, form a family.  Two
    documents that share a bucket are always in one family.
-4. *Links*: inside a family, links are confirmed on the full shingle sets.  A
-   family too large for one task is dealt into blocks, and every pair of
-   blocks is one task, so memory stays bounded and no link is lost.
+4. *Links*: inside a family, links are confirmed on the full shingle sets.
+5. *Large families*, beyond what one task should hold, first compare each
+   document with the centre of the star it shares most buckets with, which
+   joins near copies into groups.  Only buckets that still hold several groups
+   are then looked at again: documents outside a bucket's largest group are
+   compared with all others there, in blocks, so memory stays bounded and no
+   link is lost.  Near copies of one text are never compared all with all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import components
@@ -91,8 +97,9 @@ def _signatures(docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id BIGINT, n_shingles BIGINT, set1 BIGINT, set2 BIGINT, buckets ARRAY<BIGINT>")
 
 
-def _links(codes: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
-    """Links enough to connect whatever is linked, among some shingle sets.
+def _links(codes: list[np.ndarray], group: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Links enough to connect whatever is linked, among some shingle sets whose
+    ``group`` tells which of them are known to be connected already.
 
     Each document is compared with all others at once, by counting over an
     inverted list of their shingles.  Documents already in the largest group
@@ -104,7 +111,7 @@ def _links(codes: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]
     order = np.argsort(term, kind="stable")
     holders, edges = doc[order], np.concatenate(([0], np.cumsum(np.bincount(term))))
     own = np.concatenate(([0], np.cumsum(size)))
-    group = np.arange(len(codes))
+    group = np.unique(group, return_inverse=True)[1]
     left, right = [], []
     done = np.zeros(len(codes), bool)
     while True:
@@ -127,6 +134,55 @@ def _links(codes: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]
                 group[group == group_id] = group[k]
 
 
+def _star_units(large: DataFrame, stars: DataFrame, parts: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each document beside the centre of the star it shares most buckets with.
+    A centre with many documents is copied to each part of them."""
+    near = saved(large.select("id", "n_shingles", F.explode("buckets").alias("bucket")).join(stars, "bucket")
+                 .groupBy("id", "n_shingles").agg(F.mode("a", True).alias("unit")), "star-members")
+    sizes = saved(near.groupBy("unit").agg(parts(F.sum("n_shingles"), F.count("*")).alias("parts")), "star-sizes")
+    centres = sizes.select(F.col("unit").alias("doc_id"), "unit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("low"))
+    return (near.join(sizes, "unit").select(F.col("id").alias("doc_id"), "unit", F.pmod(F.xxhash64("id"), "parts").alias("low"))
+            .unionAll(centres).withColumns({"high": F.col("low"), "group": F.col("doc_id")}))
+
+
+def _open_units(large: DataFrame, groups: DataFrame, parts: Callable[[Column, Column], Column]) -> DataFrame:
+    """Blocks to compare in buckets that still hold several groups.
+
+    Blocks of the largest group come after the others and are not paired with
+    each other.
+    """
+    held = saved(large.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component"), "grouped")
+    held = held.select("id", "n_shingles", "group", F.explode("buckets").alias("bucket"))
+    one = held.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    buckets = (one.groupBy("bucket").agg(F.max(F.struct("n", "size", "group")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+               .filter("n > main.n")
+               .select("bucket", F.col("main.group").alias("main"), parts(F.col("main.size"), F.col("main.n")).alias("inner"),
+                       parts(F.col("size") - F.col("main.size"), F.col("n") - F.col("main.n")).alias("outer")))
+    inside = F.col("group") == F.col("main")
+    code = F.xxhash64("id")
+    return (held.join(saved(buckets, "open-buckets"), "bucket")
+            .withColumn("block", F.when(inside, F.col("outer") + F.pmod(code, "inner")).otherwise(F.pmod(code, "outer")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner")))))
+            .select(F.col("id").alias("doc_id"), F.col("bucket").alias("unit"), F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high"), "group"))
+
+
+def _confirmed(docs: DataFrame, units: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """Links ``a``, ``b`` between the documents of each unit, on full shingle sets."""
+
+    def confirm(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        codes = []
+        for text in table["text"].chunks:
+            for _, own, count in _shingle_sets(text, shingle):
+                codes += np.split(own, np.cumsum(count)[:-1])
+        left, right = _links(codes, table["group"].to_numpy(), percent)
+        return pa.table({"a": pa.array(ids[left], pa.int64()), "b": pa.array(ids[right], pa.int64())})
+
+    texts = docs.join(units, "doc_id").dropDuplicates(["doc_id", "unit", "low", "high"])
+    return saved(texts.groupBy("unit", "low", "high").applyInArrow(confirm, "a BIGINT, b BIGINT"), "links")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_shingles: int = 1 << 19,
                     block_documents: int = 1 << 12) -> DataFrame:
     """Groups of documents that share most of their word shingles.
@@ -141,11 +197,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_
     nothing.  Rows that repeat a document id each get a row.  Other columns are
     ignored.
 
-    A family is compared in blocks of at most about ``block_shingles`` shingles
+    Families are compared in blocks of at most about ``block_shingles`` shingles
     and ``block_documents`` documents; they bound a task's memory and leave the
     result as it is.  A pair at exactly 85 hundredths shares no bucket about
     once in two million pairs; more similar pairs are missed less often still.
     """
+    def parts(shingles: Column, documents: Column) -> Column:
+        return F.ceil(F.greatest(shingles / block_shingles, documents / block_documents))
+
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed_docs = saved(_signatures(docs, percent, shingle), "signatures")
@@ -154,29 +213,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle: int = 5, block_
                  .agg(F.min_by("buckets", "doc_id").alias("buckets"), F.min("doc_id").alias("first")), "shingle-sets")
 
     members = sets.select("first", F.explode("buckets").alias("bucket"))
-    stars = members.groupBy("bucket").agg(F.min("first").alias("a"), F.max("first").alias("last")).filter("a < last")
+    stars = saved(members.groupBy("bucket").agg(F.min("first").alias("a"), F.max("first").alias("last")).filter("a < last"), "stars")
     families = saved(components(members.join(stars, "bucket").select("a", F.col("first").alias("b"))), "families")
 
-    family = families.join(sets.select(F.col("first").alias("id"), "n_shingles"), "id")
-    blocks = family.groupBy("component").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") / block_shingles, F.count("*") / block_documents)).alias("blocks"))
-    units = (family.join(blocks, "component")
-             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select(F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-
-    def confirm(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        codes = []
-        for text in table["text"].chunks:
-            for _, own, count in _shingle_sets(text, shingle):
-                codes += np.split(own, np.cumsum(count)[:-1])
-        left, right = _links(codes, percent)
-        return pa.table({"a": ids[left], "b": ids[right]}) if left else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-
-    texts = docs.join(units, "doc_id").dropDuplicates(["doc_id", "component", "low", "high"])
-    links = texts.groupBy("component", "low", "high").applyInArrow(confirm, "a BIGINT, b BIGINT")
-    linked = components(links).withColumnRenamed("id", "first")
+    family = families.join(sets.select(F.col("first").alias("id"), "n_shingles", "buckets"), "id")
+    sizes = saved(family.groupBy("component").agg(parts(F.sum("n_shingles"), F.count("*")).alias("parts")), "family-sizes")
+    none = F.lit(0).cast("long")
+    units = families.join(sizes.filter("parts = 1"), "component").select(
+        F.col("id").alias("doc_id"), F.col("component").alias("unit"), none.alias("low"), none.alias("high"), F.col("id").alias("group"))
+    crowded = sizes.filter("parts > 1")
+    if crowded.isEmpty():
+        linked = components(_confirmed(docs, units, percent, shingle))
+    else:
+        large = saved(family.join(crowded, "component").select("id", "n_shingles", "buckets"), "large-families")
+        groups = components(_confirmed(docs, units.unionByName(_star_units(large, stars, parts)), percent, shingle))
+        more = _confirmed(docs, _open_units(large, groups, parts), percent, shingle)
+        linked = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(more))
+    linked = linked.withColumnRenamed("id", "first")
     found = sets.join(linked, "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     return (signed_docs.select("doc_id", *same).join(found, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

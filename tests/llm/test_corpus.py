@@ -16,7 +16,7 @@ from tarmac.llm.chat import format_conversations, read_back
 from tarmac.llm.leaks import benchmark_hits, remove_leaks
 from tarmac.llm.licences import NOTICES, licence_notices
 from tarmac.llm.mixing import draw_mix, mix_sources
-from tarmac.llm.near_duplicates import keep_one_of_each, near_duplicates
+from tarmac.llm.near_duplicates import _open_units, _signatures, keep_one_of_each, near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.personal_data import personal_data, reliabilities
 from tarmac.llm.quality import clean_documents, quality_rules
@@ -87,8 +87,9 @@ def test_repeated_passages_of_rows_that_share_an_id(spark):
         (0, 20, 0), (1, 20, 0), (2, 4, 0), (2, 20, 20), (2, 20, 20), (2, 70, 20), (3, 50, 50)]
 
 
-def test_near_duplicates(docs, texts, nothing):
-    got = {r.doc_id: r for r in near_duplicates(docs, block_documents=4).collect()}
+@pytest.mark.parametrize("block_documents", [1, 4, 4096])
+def test_near_duplicates(docs, texts, nothing, block_documents):
+    got = {r.doc_id: r for r in near_duplicates(docs, block_documents=block_documents).collect()}
     sets = []
     for text in texts:
         words = SPACED.findall((text or "").translate(FOLD))
@@ -105,6 +106,23 @@ def test_near_duplicates(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_of_one_text_are_not_compared_all_with_all(spark):
+    """Made-up near copies: once they are one group, no bucket is open."""
+    base = prose(4, 300)
+    rows = [(k, " ".join(base[:k] + [f"edit{k}"] + base[k + 1 :])) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    large = _signatures(docs, 85, 5).withColumnRenamed("doc_id", "id").select("id", "n_shingles", "buckets")
+
+    def parts(shingles, documents):
+        return F.ceil(documents / 4)
+
+    one = spark.range(60).select("id", F.lit(0).cast("long").alias("component"))
+    assert _open_units(large, one, parts).count() == 0
+    apart = _open_units(large, one.filter("id != 7"), parts)
+    assert apart.filter("low > 0").count() == 0 and apart.filter("doc_id = 7").count() > 0
+    assert {r.component_id for r in near_duplicates(docs, block_documents=4).collect()} == {0}
+
+
 def test_pipeline_keeps_one_of_documents_four_fifths_alike(spark):
     """Made-up texts that share 82% of their shingles."""
     base = prose(1, 204)
