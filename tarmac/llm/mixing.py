@@ -3,8 +3,9 @@
 Targets come from the sources' weights, but none may repeat its documents more
 than ``most_repeats`` times.  Words are dealt in equal blocks: the
 Sainte-Lague rule gives each block to the source with the highest quotient of
-target and blocks already won, and then deals each source's blocks to its
-shards in the same way.  Inside a shard documents lie in a seeded order, and
+target and blocks already won, and then deals each source's blocks to groups of
+its shards and on to the shards in the same way, so that no task ranks all
+shards of a large source.  Inside a shard documents lie in a seeded order, and
 the shard's quota takes its blocks from the front, round again where the quota
 is larger than the shard.
 """
@@ -65,7 +66,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most_repeats: int = 2,
-                block_words: int = 100, shard_words: int = 200_000) -> DataFrame:
+                block_words: int = 100, shard_words: int = 200_000, group_shards: int = 4096) -> DataFrame:
     """How many words of each document the mix takes.
 
     Sources in code point order, NULL last, take the ``weights`` in turn and
@@ -88,7 +89,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
                            F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words).alias("shards")), "source-blocks")
 
     dealt = sizes.join(won, "key").withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), "shards"))
-    quotas = apportion(dealt.groupBy("key", "shard").agg(F.sum("size").alias("votes"), F.max("seats").alias("seats")), ["key"], "shard")
+    shards = saved(dealt.groupBy("key", "shard").agg(F.sum("size").alias("votes"), F.max("seats").alias("seats"))
+                   .withColumn("group", F.floor(F.col("shard") / group_shards)), "shards")
+    groups = apportion(shards.groupBy("key", "group").agg(F.sum("votes").alias("votes"), F.max("seats").alias("seats")), ["key"], "group")
+    groups = saved(groups.select("key", "group", F.col("won").alias("seats")), "shard-groups")
+    quotas = apportion(shards.drop("seats").join(groups, ["key", "group"]), ["key", "group"], "shard")
     quotas = saved(quotas.select("key", "shard", F.col("votes").alias("shard_size"),
                                  F.least(F.col("won") * block_words, F.col("votes") * most_repeats).cast("long").alias("quota")), "quotas")
     order = Window.partitionBy("key", "shard").orderBy(F.xxhash64("doc_id", F.lit(SEED + 1)), "doc_id", "size")

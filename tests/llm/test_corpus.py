@@ -183,9 +183,11 @@ def test_lines_that_pages_share_are_common_together(spark):
     assert {r.doc_id: r.text for r in kept} == {i: " ".join(prose(i, 40)) for i in range(100)}
 
 
-def test_source_mix(docs, texts, nothing):
-    rows = mix_sources(docs, block_words=10, shard_words=500).collect()
-    assert rows and sorted(rows) == sorted(mix_sources(docs, block_words=10, shard_words=500).collect())
+@pytest.mark.parametrize("group_shards", [3, 4096])
+def test_source_mix(docs, texts, nothing, group_shards):
+    sizes = {"block_words": 10, "shard_words": 500, "group_shards": group_shards}
+    rows = mix_sources(docs, **sizes).collect()
+    assert rows and sorted(rows) == sorted(mix_sources(docs, **sizes).collect())
     total = sum(r["size"] for r in rows)
     targets = {(r.source_size, r.target) for r in rows}
     assert abs(sum(t for _, t in targets) - 1.5 * total) < 1e-6 * total
@@ -193,7 +195,7 @@ def test_source_mix(docs, texts, nothing):
         taken = sum(r.taken for r in rows if (r.source_size, r.target) == (size, target))
         assert target <= 2 * size and abs(taken - target) <= 0.02 * target + 40
     assert all(0 <= r.taken <= 2 * r["size"] for r in rows)
-    drawn = draw_mix(docs, block_words=10, shard_words=500)
+    drawn = draw_mix(docs, **sizes)
     assert drawn.columns == docs.columns
     times = {r.doc_id: int(r.taken / r["size"] + 0.5) for r in rows if r.taken}
     assert any(r.taken % r["size"] for r in rows if r.taken)
