@@ -16,6 +16,8 @@ Everything here is a column expression; the index is as small as the notices.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +49,22 @@ NOTICES = [
     ("bsd", "redistributions of source code",
      "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
 ]
-LICENCE_WORDS = sorted({word for _, _, notice in NOTICES for word in notice.split()})
+NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def plain_words(text: str | Column) -> Column:
     """A text's words, lower-case, each with one blank before it; digits,
     letters and non-ASCII characters make words."""
-    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")))
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), NO_WORD, " ")))
+
+
+def _plain_notices(notices: Iterable[tuple[str, str, str]]) -> list[tuple[str, str, list[str]]]:
+    """Label, key phrase and words of each notice, in the form of :func:`plain_words`."""
+    plain = [(label, *(re.sub(NO_WORD, " ", text.lower()).split() for text in (key, notice))) for label, key, notice in notices]
+    for label, key, words in plain:
+        if not key or len(words) < 2:
+            raise ValueError(f"a notice of {label!r} needs a key phrase and two words")
+    return [(label, " ".join(key), words) for label, key, words in plain]
 
 
 def _count(words: Column) -> Column:
@@ -69,19 +80,18 @@ def _strides(phrase: str) -> Column:
     return F.when(F.contains("plain", F.lit(f" {phrase}")), before).otherwise(F.array().cast("array<int>"))
 
 
-def word_rarity(docs: DataFrame) -> dict[str, float]:
-    """How rare each licence word is: the logarithm of all documents over
+def word_rarity(docs: DataFrame, words: list[str]) -> dict[str, float]:
+    """How rare each of the words is: the logarithm of all documents over
     those that have it."""
-    has = F.array_intersect(F.split(plain_words("text"), " "), F.lit(LICENCE_WORDS))
+    has = F.array_intersect(F.split(plain_words("text"), " "), F.lit(words))
     counts = docs.select(F.explode(F.concat(has, F.array(F.lit("")))).alias("word")).groupBy("word").count().collect()
     seen = {row["word"]: row["count"] for row in counts}
-    return {word: math.log((1 + seen.get("", 0)) / (1 + seen.get(word, 0))) + 1e-6 for word in LICENCE_WORDS}
+    return {word: math.log((1 + seen.get("", 0)) / (1 + seen.get(word, 0))) + 1e-6 for word in words}
 
 
-def looked_up(notice: str, rarity: dict[str, float], least: float) -> list[int]:
+def looked_up(words: list[str], rarity: dict[str, float], least: float) -> list[int]:
     """The places of a notice's rarest words, so many that two of them stand
     wherever at least ``least`` of the notice's weight does."""
-    words = notice.split()
     ranked = sorted(range(len(words)), key=lambda at: (-rarity[words[at]], at))
     weights = [rarity[words[at]] for at in ranked]
     spare = (1 - least) * sum(weights) + 1e-9
@@ -89,13 +99,16 @@ def looked_up(notice: str, rarity: dict[str, float], least: float) -> list[int]:
     return ranked[: next(enough, len(words))]
 
 
-def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
+def licence_notices(docs: DataFrame, least: float = 0.8, notices: Iterable[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """Licence phrases and notices of every document.
 
+    ``notices`` holds the label, a phrase that must be there, and the text of
+    each notice, up to whole licences; case and punctuation don't matter.
+
     Returns ``doc_id``, ``n_words``, ``n_base`` (places where one of
     ``PHRASES`` stands), ``first_word`` and ``last_word`` (the first and last
     such place, in words from 0; NULL without one), ``base_labels``, ``labels``
-    (with those of ``NOTICES`` found by at least ``least`` of their weight;
+    (with those of ``notices`` found by at least ``least`` of their weight;
     both sorted and joined by commas) and ``score`` (1 with a phrase, else the
     best notice's share, else 0).
 
@@ -103,12 +116,12 @@ def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
     by itself, repeated ids too; the work for a very long one grows with its
     length.  Other columns are ignored.
     """
-    rarity = word_rarity(docs)
+    known = _plain_notices(notices)
+    rarity = word_rarity(docs, sorted({word for _, _, words in known for word in words}))
     index: dict[str, list[Column]] = {}
     rare = []
-    for k, (_, key, notice) in enumerate(NOTICES):
-        words = notice.split()
-        places = looked_up(notice, rarity, least)
+    for k, (_, key, words) in enumerate(known):
+        places = looked_up(words, rarity, least)
         for at in places:
             index.setdefault(words[at], []).append(F.struct(F.lit(k).alias("notice"), F.lit(at).alias("at")))
         own = F.lit(sorted({words[at] for at in places}))
@@ -120,7 +133,7 @@ def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
     rows = rows.withColumns({f"strides {phrase}": _strides(phrase) for phrase in PHRASES})
     rows = rows.withColumns({f"places {phrase}": F.transform(running_totals(f"strides {phrase}"), lambda end: end - len(phrase.split()))
                              for phrase in PHRASES})
-    keys = reduce(lambda a, b: a | b, [F.contains("plain", F.lit(f" {key}")) for key in sorted({key for _, key, _ in NOTICES})])
+    keys = reduce(lambda a, b: a | b, [F.contains("plain", F.lit(f" {key}")) for key in sorted({key for _, key, _ in known})])
     rows = rows.withColumn("words", F.when(keys, F.split(F.ltrim("plain"), " ")))
 
     # The words to look up, and where a notice could begin for each.
@@ -132,22 +145,22 @@ def licence_notices(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     def share(k: int) -> Column:
         """The best place of one notice that two looked-up words agree on."""
-        _, key, notice = NOTICES[k]
-        wanted = notice.split()
+        _, key, wanted = known[k]
         total = sum(rarity[word] for word in wanted)
         own = F.array_sort(F.transform(F.filter("starts", lambda x: x["notice"] == k), lambda x: x["start"]))
         next_one = F.slice(own, F.lit(2), F.greatest(F.size(own), F.lit(1)))
         agreed = F.array_distinct(F.array_compact(F.zip_with(own, next_one, lambda a, b: F.when(a == b, a))))
 
         def weight(start: Column) -> Column:
-            stand = [F.when(F.get("words", start + i) == word, rarity[word] / total).otherwise(0.0) for i, word in enumerate(wanted)]
-            return reduce(lambda a, b: a + b, stand)
+            stands = F.transform(F.lit(wanted), lambda word, i: F.get("words", start + i) == word)
+            shares = F.zip_with(stands, F.lit([rarity[word] / total for word in wanted]), lambda there, own: F.when(there, own).otherwise(0.0))
+            return F.aggregate(shares, F.lit(0.0), lambda a, b: a + b)
 
         found = F.array_max(F.transform(agreed, weight))
         return F.when(F.contains("plain", F.lit(f" {key}")), F.coalesce(found, F.lit(0.0))).otherwise(0.0)
 
-    rows = rows.withColumn("shares", F.when(F.size("starts") > 1, F.array(*map(share, range(len(NOTICES))))))
-    labels = F.filter(F.transform(F.lit([label for label, _, _ in NOTICES]), lambda label, i: F.when(F.get("shares", i) >= least, label)),
+    rows = rows.withColumn("shares", F.when(F.size("starts") > 1, F.array(*map(share, range(len(known))))))
+    labels = F.filter(F.transform(F.lit([label for label, _, _ in known]), lambda label, i: F.when(F.get("shares", i) >= least, label)),
                       lambda label: label.isNotNull())
     base = F.array_compact(F.array(*[F.when(F.size(f"places {phrase}") > 0, label) for phrase, label in PHRASES.items()]))
     places = F.concat(*[F.col(f"places {phrase}") for phrase in PHRASES])

@@ -236,6 +236,35 @@ def test_every_licence_notice_of_a_text_is_found(spark):
     assert [r.labels.split(",") for r in got[:5]] == [*groups, ["bsd"]]
 
 
+def test_notices_can_be_whole_licences(spark):
+    """Two made-up licences that share their first half, quoted with other
+    punctuation, with changed words, and cut off."""
+    first, *ends = (" ".join(prose(seed, 600)) for seed in (50, 51, 52))
+    licences = [(label, "Wild Goose, Licence", f"WILD GOOSE LICENCE: {first}; {end}") for label, end in zip(("goose-1", "goose-2"), ends)]
+    quoted = licences[1][2].lower().replace(" ", "\n  ")
+    words = licences[0][2].split()
+    edited = " ".join("changed" if k % 12 == 11 else word for k, word in enumerate(words))
+    rows = ["before it " + quoted, edited, " ".join(words[:600]), first, *[" ".join(prose(i, 80)) for i in range(30)]]
+    got = licence_notices(spark.createDataFrame(list(enumerate(rows)), "doc_id INT, text STRING"), notices=licences).orderBy("doc_id").collect()
+    assert [r.labels for r in got[:5]] == ["goose-2", "goose-1", "", "", ""]
+    assert got[0].score == pytest.approx(1) and 0.8 <= got[1].score < 1
+    with pytest.raises(ValueError):
+        licence_notices(spark.createDataFrame([(1, "x")], "doc_id INT, text STRING"), notices=[("empty", "", "a b")])
+
+
+def test_names_and_addresses_are_private(spark):
+    """Made-up people and homes among words that only look like them."""
+    private = {"contact Anna Schmidt about it": "name:Anna Schmidt", "Dear Peter J. Miller, we": "name:Peter J. Miller", "she lives at 12 Oak Tree Lane now": "address:12 Oak Tree Lane",
+               "adresse: 7 rue de la Paix": "address:7 rue de la Paix", "er wohnt Lindenstraße 5.": "address:Lindenstraße 5"}
+    public = ["Mark my words", "Will it rain? Hope so.", "Annabel and Peters", "the Rose is red", "12 Angry Men", "", None]
+    texts = [*private, *public]
+    docs = spark.createDataFrame([(i, text, 1, "x") for i, text in enumerate(texts * 3)], "doc_id INT, text STRING, row INT, kind STRING")
+    for r in personal_data(docs).collect():
+        text = texts[r.doc_id % len(texts)]
+        assert (text, [f"{x.kind}:{text[x.begin:x.stop]}" for x in r.spans]) == (text, [private[text]] if text in private else [])
+    assert personal_data(docs.limit(0)).count() == 0
+
+
 def test_personal_data(spark):
     """Invented addresses and numbers, some of them malformed."""
     texts = ["a@b.com_x@y.zz", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111-1111 1111", "+1 (243) 555-5526", "é4111111111111111é@é.a@b.c", "1 " * 5000, "a" * 50000, None, ""]
