@@ -23,6 +23,8 @@ NO_CARRIER = "no_carrier"
 BAD_MEASURE = "bad_measure"
 BAD_FLAG = "bad_flag"
 
+PART, MARK = "\x01", "\x02"
+
 
 def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds)
@@ -92,19 +94,38 @@ def passing_rows(raw: DataFrame) -> DataFrame:
     return with_failure_reason(raw).where(F.col("reason").isNull()).select(*ALL_COLUMNS)
 
 
+def _packed(columns: list[str]) -> Column:
+    """Text columns as one text, from which :func:`_unpacked` gets each back.
+
+    Fields are parted by ``PART``; ``MARK`` stands before a letter that tells
+    what was there: a ``PART``, a ``MARK`` or a NULL.
+    """
+    def field(c: str) -> Column:
+        text = F.replace(F.replace(c, F.lit(MARK), F.lit(MARK + "m")), F.lit(PART), F.lit(MARK + "p"))
+        return F.coalesce(text, F.lit(MARK + "n"))
+
+    return F.concat_ws(PART, *map(field, columns))
+
+
+def _unpacked(packed: str, columns: list[str]) -> list[Column]:
+    def field(i: int) -> Column:
+        text = F.substring_index(F.substring_index(packed, PART, i), PART, -1)
+        plain = F.replace(F.replace(text, F.lit(MARK + "p"), F.lit(PART)), F.lit(MARK + "m"), F.lit(MARK))
+        return F.when(text != MARK + "n", plain)
+
+    return [field(i).alias(c) for i, c in enumerate(columns, 1)]
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct non-header rows occurring two or more times, with ``copies``.
 
-    Row hashes are counted first, and only rows whose hash repeats are grouped
-    by all their columns.  That grouping compares NULLs as equal and text
-    exactly, which is byte-for-byte equality of the rows.
+    Rows are counted as packed texts, which are equal when all columns are:
+    NULLs as equal, and text exactly.  Each distinct row is shuffled once, in a
+    fraction of the room that its columns take, however many rows repeat.
     """
-    # xxhash64 skips NULLs, so a marker keeps their place.
-    row_hash = F.xxhash64(*[F.coalesce(c, F.lit("\0")) for c in ALL_COLUMNS])
-    rows = raw.where(~is_header_year("year")).withColumn("row_hash", row_hash)
-    repeated = rows.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("row_hash")
-    return (rows.join(repeated, "row_hash", "left_semi").groupBy(*ALL_COLUMNS)
-            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2))
+    rows = raw.where(~is_header_year("year")).select(_packed(ALL_COLUMNS).alias("row"))
+    return (rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+            .select(*_unpacked("row", ALL_COLUMNS), "copies"))
 
 
 def late_rows(flights: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Python in the plan."""
 import os
 
 from tarmac.operators.cleaning import flight_view
+from tarmac.operators.quality import duplicate_rows
 from tarmac.plans import jobs
 from tarmac.plans.reports import all_reports, on_schedule_report, taxi_report
 from tarmac.sources.archives import read_archive_rows
@@ -46,3 +47,12 @@ def test_chosen_archives_reach_the_scan(spark, data_dir):
     df = jobs.yearly_reports(spark, os.path.join(data_dir, "sf0.01"), years=[1997])
     plan = _plan(df)
     assert "PushedFilters" in plan and "1997.csv.bz2" in plan
+
+
+def test_repeated_rows_are_found_without_a_join(spark, data_dir):
+    """One read and one shuffle of packed rows, however many of them repeat."""
+    df = duplicate_rows(_rows(spark, data_dir))
+    df.collect()
+    plan = _plan(df)
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning(row") == 1

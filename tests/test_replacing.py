@@ -45,6 +45,15 @@ def test_duplicates_tell_missing_from_empty(spark):
     assert [r.n_repeated for r in row_quality(rows).collect()] == [1]
 
 
+def test_duplicates_keep_control_characters(spark):
+    """Made-up fields that hold the characters with which rows are packed."""
+    odd = ["\x01", "\x02", "\x02p", "\x02m", "\x02n", "\x02\x01", "a\x01b", None, ""]
+    rows = raw_rows(spark, [{"tail_num": a, "late_aircraft_delay": b} for a in odd for b in odd for _ in range(2)])
+    got = duplicate_rows(rows).collect()
+    assert {(r.tail_num, r.late_aircraft_delay) for r in got} == {(a, b) for a in odd for b in odd}
+    assert len(got) == len(odd) ** 2 and {r.copies for r in got} == {2}
+
+
 def test_reports_are_replaced_by_none(spark, edge_raw, scratch):
     flights = flight_view(edge_raw)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
