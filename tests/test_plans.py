@@ -4,7 +4,7 @@ Python in the plan."""
 import os
 
 from tarmac.operators.cleaning import flight_view
-from tarmac.operators.quality import duplicate_rows
+from tarmac.operators.quality import duplicate_rows, row_quality
 from tarmac.plans import jobs
 from tarmac.plans.reports import all_reports, on_schedule_report, taxi_report
 from tarmac.sources.archives import read_archive_rows
@@ -56,3 +56,10 @@ def test_repeated_rows_are_found_without_a_join(spark, data_dir):
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
     assert plan.count("Exchange hashpartitioning(row") == 1
+
+
+def test_row_quality_joins_only_counts(spark, data_dir):
+    df = row_quality(_rows(spark, data_dir))
+    df.collect()
+    joins = [line for line in _plan(df).splitlines() if "Join " in line]
+    assert len(joins) == 1 and "src_file" in joins[0]
