@@ -8,7 +8,10 @@ that were summed up by minute first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import blank_to_null, clock_minute, date_or_null
@@ -58,21 +61,23 @@ def missed_connections(flights: DataFrame, min_layover: int = 30, max_layover: i
     never all paired with each other.
     """
     start, end = clock_minute("crs_dep_time"), clock_minute("crs_arr_time")
-    midnight = F.unix_date(date_or_null("flight_year", "month", "day_of_month")).cast("bigint") * DAY
-    timed = (flights.where("carrier IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL")
-             .select("carrier", "origin", "dest", "arr_delay", "dep_delay", (midnight + start).alias("leaves"),
-                     (midnight + end + F.when(end < start, DAY).otherwise(0)).alias("arrives"))
-             .where("leaves IS NOT NULL AND arrives IS NOT NULL"))
+    timed = flights.select("carrier", "origin", "dest", "arr_delay", "dep_delay", start.alias("start"), end.alias("end"),
+                           (F.unix_date(date_or_null("flight_year", "month", "day_of_month")).cast("bigint") * DAY).alias("midnight"))
+    known = reduce(and_, [F.col(c).isNotNull() for c in ("carrier", "origin", "dest", "start", "end", "midnight")])
+    arrives = F.col("midnight") + F.col("end") + F.when(F.col("end") < F.col("start"), DAY).otherwise(0)
 
-    def counted(airport: str, at: str, delay: str, names: list[str]) -> DataFrame:
-        return (timed.where(F.col(delay).isNotNull()).groupBy("carrier", F.col(airport).alias("airport"), at, delay)
-                .count().toDF("carrier", "airport", *names))
+    def counted(airport: str, at: Column, delay: str, names: list[str]) -> DataFrame:
+        # Out of an array, times are filtered after they are worked out.  A plain
+        # filter would move to the scan and repeat the long date expressions.
+        one = F.array(F.struct(F.col(airport).alias("airport"), at.alias("at"), F.col(delay).alias("delay")))
+        return (timed.select("carrier", F.inline(F.when(known & F.col(delay).isNotNull(), one)))
+                .groupBy("carrier", "airport", "at", "delay").count().toDF("carrier", "airport", *names))
 
     width = max_layover - min_layover + 1
-    first = counted("dest", "arrives", "arr_delay", ["arrives", "arr_delay", "n_in"]).withColumn(
+    first = counted("dest", arrives, "arr_delay", ["arrives", "arr_delay", "n_in"]).withColumn(
         "slot", F.explode(F.sequence(F.floor((F.col("arrives") + min_layover) / width),
                                      F.floor((F.col("arrives") + max_layover) / width))))
-    second = counted("origin", "leaves", "dep_delay", ["leaves", "dep_delay", "n_out"]).withColumn(
+    second = counted("origin", F.col("midnight") + F.col("start"), "dep_delay", ["leaves", "dep_delay", "n_out"]).withColumn(
         "slot", F.floor(F.col("leaves") / width))
     layover, pairs = F.col("leaves") - F.col("arrives"), F.col("n_in") * F.col("n_out")
     missed = layover + F.col("dep_delay") - F.col("arr_delay") < 0

@@ -5,6 +5,7 @@ import os
 
 from tarmac.operators.cleaning import flight_view
 from tarmac.operators.quality import duplicate_rows, row_quality
+from tarmac.operators.rotations import missed_connections
 from tarmac.plans import jobs
 from tarmac.plans.reports import all_reports, on_schedule_report, taxi_report
 from tarmac.sources.archives import read_archive_rows
@@ -63,3 +64,12 @@ def test_row_quality_joins_only_counts(spark, data_dir):
     df.collect()
     joins = [line for line in _plan(df).splitlines() if "Join " in line]
     assert len(joins) == 1 and "src_file" in joins[0]
+
+
+def test_connections_work_out_dates_once(spark, data_dir):
+    """No filter beside the scan repeats the long date expressions."""
+    df = missed_connections(flight_view(_rows(spark, data_dir)))
+    df.collect()
+    plan = _plan(df)
+    assert "make_date" in plan
+    assert not [line for line in plan.splitlines() if "Filter " in line and "make_date" in line]
