@@ -60,8 +60,9 @@ def failure_reason() -> Column:
 def row_quality(raw: DataFrame) -> DataFrame:
     """Per archive file: ``n_rows, n_header, n_short, n_bad_measure, n_repeated, n_late``.
 
-    Repeats come from :func:`duplicate_rows`; the other counts are one partial
-    aggregate per file.
+    Repeats are a file's rows less its distinct ones, which are counted by a
+    digest, so rows themselves stay where they are read; the other counts are
+    one partial aggregate per file.
     """
     header = is_header_year("year")
     counts = raw.groupBy("src_file").agg(
@@ -71,10 +72,11 @@ def row_quality(raw: DataFrame) -> DataFrame:
         F.count_if(~header & has_bad_measure()).alias("n_bad_measure"),
         F.count_if(~header & is_late()).alias("n_late"),
     )
-    repeats = duplicate_rows(raw).groupBy(F.col("src_file").alias("repeated_in")).agg(F.sum(F.col("copies") - 1).alias("n"))
-    return (counts.join(repeats, F.col("src_file").eqNullSafe(F.col("repeated_in")), "left")
+    distinct = (raw.where(~header).select(F.col("src_file").alias("distinct_in"), _digest(ALL_COLUMNS).alias("digest")).distinct()
+                .groupBy("distinct_in").agg(F.count(F.lit(1)).alias("n_distinct")))
+    return (counts.join(distinct, F.col("src_file").eqNullSafe(F.col("distinct_in")), "left")
             .select("src_file", "n_rows", "n_header", "n_short", "n_bad_measure",
-                    F.coalesce("n", F.lit(0).cast("bigint")).alias("n_repeated"), "n_late"))
+                    (F.col("n_rows") - F.col("n_header") - F.coalesce("n_distinct", F.lit(0))).alias("n_repeated"), "n_late"))
 
 
 def with_failure_reason(raw: DataFrame) -> DataFrame:
@@ -116,6 +118,11 @@ def _unpacked(packed: str, columns: list[str]) -> list[Column]:
     return [field(i).alias(c) for i, c in enumerate(columns, 1)]
 
 
+def _digest(columns: list[str]) -> Column:
+    """16 bytes that tell texts in ``columns`` apart: the first half of their SHA-256."""
+    return F.substring(F.unhex(F.sha2(_packed(columns), 256)), 1, 16)
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct non-header rows occurring two or more times, with ``copies``.
 

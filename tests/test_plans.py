@@ -2,6 +2,7 @@
 Python in the plan."""
 
 import os
+import re
 
 from tarmac.operators.cleaning import flight_view
 from tarmac.operators.quality import duplicate_rows, row_quality
@@ -66,6 +67,14 @@ def test_row_quality_joins_only_counts(spark, data_dir):
     assert len(joins) == 1 and "src_file" in joins[0]
 
 
+def test_row_quality_shuffles_digests(spark, data_dir):
+    """Distinct rows are told apart by digests; no row is shuffled whole."""
+    df = row_quality(_rows(spark, data_dir))
+    df.collect()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _plan(df))
+    assert sorted(re.sub(r"#\d+", "", key) for key in keys) == ["distinct_in", "distinct_in, digest", "src_file"]
+
+
 def test_connections_work_out_dates_once(spark, data_dir):
     """No filter beside the scan repeats the long date expressions."""
     df = missed_connections(flight_view(_rows(spark, data_dir)))
