@@ -16,7 +16,7 @@ from tarmac.llm.chat import format_conversations, read_back
 from tarmac.llm.leaks import benchmark_hits, remove_leaks
 from tarmac.llm.licences import NOTICES, licence_notices
 from tarmac.llm.mixing import draw_mix, mix_sources
-from tarmac.llm.near_duplicates import _open_units, _signatures, keep_one_of_each, near_duplicates
+from tarmac.llm.near_duplicates import _confirmed, _open_units, _signatures, keep_one_of_each, near_duplicates
 from tarmac.llm.passages import remove_repeated_passages
 from tarmac.llm.personal_data import personal_data, reliabilities
 from tarmac.llm.quality import clean_documents, quality_rules
@@ -123,6 +123,24 @@ def test_near_copies_of_one_text_are_not_compared_all_with_all(spark):
     assert {r.component_id for r in near_duplicates(docs, block_documents=4).collect()} == {0}
 
 
+@pytest.mark.parametrize("block_documents", [4, 4096])
+def test_only_texts_with_a_family_are_compared(spark, monkeypatch, block_documents):
+    """Made-up texts: near copies of one, and others that are like none."""
+    given = []
+
+    def confirmed(docs, *rest):
+        given.append({r.doc_id for r in docs.collect()})
+        return _confirmed(docs, *rest)
+
+    monkeypatch.setattr("tarmac.llm.near_duplicates._confirmed", confirmed)
+    base = prose(4, 300)
+    rows = [(k, " ".join(base[:k] + [f"edit{k}"] + base[k + 1 :])) for k in range(8)]
+    rows += [(k, " ".join(prose(k, 300))) for k in range(20, 40)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"), block_documents=block_documents).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: 0 if k < 8 else k for k, _ in rows}
+    assert given and all(ids == set(range(8)) for ids in given)
+
+
 def test_pipeline_keeps_one_of_documents_four_fifths_alike(spark):
     """Made-up texts that share 82% of their shingles."""
     base = prose(1, 204)
