@@ -49,6 +49,19 @@ def test_repeats(spark, repeating, largest_family):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.rest)) for r in rows] == without_repeats(repeating, 40)
 
 
+def test_repeats_with_nul_characters(spark):
+    """A text that ends is not one that goes on with NUL characters (made up for
+    this test), on either side of what the texts share."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(20):
+        shared = "".join(rng.choices("abcdefgh", k=50))
+        texts += ["\0" * rng.randrange(4) + shared + "\0" * rng.randrange(4) + tail for tail in ("", "1", "2", "3", "4")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    rows = remove_repeats(docs, length=40).orderBy("doc_id").collect()
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.rest)) for r in rows] == without_repeats(texts, 40)
+
+
 def test_repeats_of_rows_that_share_an_id(spark):
     text = "".join(random.Random(5).choices("abcdef", k=100))
     docs = spark.createDataFrame([(1, text), (1, text), (1, "z" + text[:50]), (2, text[::-1]), (None, None)], "doc_id BIGINT, text STRING")
