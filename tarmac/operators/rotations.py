missed_connections: shuffle flights once, to where they meet

Symptom: missed_connections shuffled 4.5 times as many bytes as the tables it reads hold.
Evidence: arrivals and departures were each shuffled twice: by minute and delay to be counted, then by slot of time to be joined, arrivals in two slots each.
Fix: flights go straight to their slots. Departures are counted there, in the order the join needs, so copies of a flight are still not paired with each other.
Effect: at 1 GB of input CPU 738 -> 606 s, shuffle 3.25 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 3358 -> 2562 s, shuffle 19.37 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 681 -> 588 s, shuffle 3.24 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -2,8 +2,8 @@
 
 Both questions follow something from one flight to the next.  An aircraft or a
 hub can hold a large share of all flights, so neither is handed to one task:
-aircraft are followed month by month, and connections are counted from flights
-that were summed up by minute first.
+aircraft are followed month by month, and connections are found in short slots
+of time.
 """
 
 from __future__ import annotations
@@ -56,9 +56,10 @@ def missed_connections(flights: DataFrame, min_layover: int = 30, max_layover: i
     ``max_layover`` minutes later by schedule, of the same carrier; it is
     missed when the second has left before the first arrives.
 
-    Arrivals and departures are counted by scheduled minute and delay, and meet
-    in slots of time as long as the range of layovers, so a hub's flights are
-    never all paired with each other.
+    Arrivals and departures meet in slots of time as long as the range of
+    layovers, so a hub's flights are never all paired with each other.  They are
+    shuffled there once.  Departures alike in time and delay are counted within
+    their slot, so copies of a flight are not paired with each other either.
     """
     start, end = clock_minute("crs_dep_time"), clock_minute("crs_arr_time")
     timed = flights.select("carrier", "origin", "dest", "arr_delay", "dep_delay", start.alias("start"), end.alias("end"),
@@ -66,22 +67,26 @@ def missed_connections(flights: DataFrame, min_layover: int = 30, max_layover: i
     known = reduce(and_, [F.col(c).isNotNull() for c in ("carrier", "origin", "dest", "start", "end", "midnight")])
     arrives = F.col("midnight") + F.col("end") + F.when(F.col("end") < F.col("start"), DAY).otherwise(0)
 
-    def counted(airport: str, at: Column, delay: str, names: list[str]) -> DataFrame:
+    width = max_layover - min_layover + 1
+
+    def placed(airport: str, at: Column, delay: str, slot: Column, minute: str) -> DataFrame:
         # Out of an array, times are filtered after they are worked out.  A plain
         # filter would move to the scan and repeat the long date expressions.
-        one = F.array(F.struct(F.col(airport).alias("airport"), at.alias("at"), F.col(delay).alias("delay")))
-        return (timed.select("carrier", F.inline(F.when(known & F.col(delay).isNotNull(), one)))
-                .groupBy("carrier", "airport", "at", "delay").count().toDF("carrier", "airport", *names))
-
-    width = max_layover - min_layover + 1
-    first = counted("dest", arrives, "arr_delay", ["arrives", "arr_delay", "n_in"]).withColumn(
-        "slot", F.explode(F.sequence(F.floor((F.col("arrives") + min_layover) / width),
-                                     F.floor((F.col("arrives") + max_layover) / width))))
-    second = counted("origin", F.col("midnight") + F.col("start"), "dep_delay", ["leaves", "dep_delay", "n_out"]).withColumn(
-        "slot", F.floor(F.col("leaves") / width))
-    layover, pairs = F.col("leaves") - F.col("arrives"), F.col("n_in") * F.col("n_out")
+        one = F.array(F.struct(F.col(airport).alias("airport"), at.alias("at"), F.col(delay).alias(delay)))
+        return (timed.select("carrier", F.inline(F.when(known & F.col(delay).isNotNull(), one))).withColumn("slot", slot)
+                .select("carrier", "airport", "slot", (F.col("at") - F.col("slot") * width).alias(minute), delay))
+
+    slots = F.sequence(F.floor((F.col("at") + min_layover) / width), F.floor((F.col("at") + max_layover) / width))
+    first = placed("dest", arrives, "arr_delay", F.explode(slots), "arrives")
+    second = placed("origin", F.col("midnight") + F.col("start"), "dep_delay", F.floor(F.col("at") / width), "leaves")
+    # Counted in the order that the join needs: one sort and no table of all departures in memory.
+    alike = Window.partitionBy("carrier", "airport", "slot", "leaves", "dep_delay").orderBy("dep_delay")
+    counted = (second.repartition("carrier", "airport", "slot")
+               .withColumn("n_alike", F.row_number().over(alike).cast("bigint"))
+               .withColumn("_last", F.lead(F.lit(True)).over(alike).isNull()).where("_last"))
+    layover = F.col("leaves") - F.col("arrives")
     missed = layover + F.col("dep_delay") - F.col("arr_delay") < 0
-    return (first.join(second, ["carrier", "airport", "slot"]).where(layover.between(min_layover, max_layover))
+    return (first.join(counted, ["carrier", "airport", "slot"]).where(layover.between(min_layover, max_layover))
             .groupBy("carrier", "airport")
-            .agg(F.sum(pairs).alias("n_connections"), F.sum(F.when(missed, pairs).otherwise(0)).alias("n_missed"))
+            .agg(F.sum("n_alike").alias("n_connections"), F.sum(F.when(missed, F.col("n_alike")).otherwise(0)).alias("n_missed"))
             .withColumn("probability", F.col("n_missed") / F.col("n_connections")))

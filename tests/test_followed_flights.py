@@ -51,6 +51,18 @@ def test_connections_over_midnight(spark):
     check(rotations.missed_connections(table), "carrier airport n_connections n_missed probability", [("A", "Y", 6, 1, 1 / 6)])
 
 
+def test_repeated_flights_connect_each_with_each(spark):
+    """Three copies arrive and four leave; flights that lack a field don't connect."""
+    arrival = ("A", "X", "Y", "800", "900", "20", "NA")
+    departure = ("A", "Y", "Z", "930", "1100", "NA", "-15")
+    odd = [(None, *departure[1:]), ("", *departure[1:]), ("A", "Y", None, *departure[3:]), ("A", "Y", "Z", "960", *departure[4:]),
+           (*departure[:6], None), (*departure[:4], "", *departure[5:])]
+    rows = [arrival] * 3 + [departure] * 4 + [(*departure[:6], "0")] + odd
+    table = flights(spark, "unique_carrier origin dest crs_dep_time crs_arr_time arr_delay dep_delay month day_of_month",
+                    [(*row, "5", "1") for row in rows])
+    check(rotations.missed_connections(table), "carrier airport n_connections n_missed probability", [("A", "Y", 15, 12, 0.8)])
+
+
 def test_causes_share_a_carriers_minutes(spark):
     rows = raw_rows(spark, [
         {"unique_carrier": "A", "carrier_delay": "10", "weather_delay": "0", "nas_delay": "30"},

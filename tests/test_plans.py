@@ -4,6 +4,8 @@ Python in the plan."""
 import os
 import re
 
+import pytest
+
 from tarmac.operators.cleaning import flight_view
 from tarmac.operators.quality import duplicate_rows, row_quality
 from tarmac.operators.rotations import missed_connections
@@ -82,3 +84,24 @@ def test_connections_work_out_dates_once(spark, data_dir):
     plan = _plan(df)
     assert "make_date" in plan
     assert not [line for line in plan.splitlines() if "Filter " in line and "make_date" in line]
+
+
+def _shuffle_keys(df):
+    """The keys of each shuffle, without those read again."""
+    df.collect()
+    plan = "\n".join(line for line in _plan(df).splitlines() if "ReusedExchange" not in line)
+    return sorted(re.sub(r"#\d+L?", "", key) for key in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan))
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as they are made between large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_connections_shuffle_flights_once(spark, data_dir, no_broadcast):
+    """Arrivals and departures go to their slots, and are counted and paired there."""
+    df = missed_connections(flight_view(_rows(spark, data_dir)))
+    assert _shuffle_keys(df) == ["carrier, airport", "carrier, airport, slot", "carrier, airport, slot"]
