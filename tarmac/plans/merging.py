@@ -79,31 +79,37 @@ def landed_records(lines: DataFrame) -> DataFrame:
     return _records(parsed_lines_with_arrival(lines), F.col("line_id"), F.col("received_at"))
 
 
+def _by_month(records: DataFrame) -> DataFrame:
+    """Rows of a month together, a large month in several parts, with all
+    records of a flight in one of them.
+
+    ``_line`` is NULL for them.  It tells apart records without an identity,
+    so that many of these are spread too.
+    """
+    line = F.when(F.col("flight").isNull(), F.coalesce("line_id", F.xxhash64(*records.columns)))
+    return records.withColumn("_line", line).repartitionByRange("flight_month", "flight", "_line")
+
+
 def merge_records(current: DataFrame, landed: DataFrame) -> DataFrame:
-    """``current`` table rows with ``landed`` ones merged in.
+    """``current`` table rows with ``landed`` ones merged in, laid out by month.
 
     Of a flight's landed records the one received last stays, the larger
     ``line_id`` where times are equal; it replaces the flight's archived
     records.  All others stay.  A line without an identity counts once.
     """
-    one = Window.partitionBy("flight", F.when(F.col("flight").isNull(), F.col("line_id")))
-    newest = (current.where(F.col("line_id").isNotNull()).unionByName(landed)
-              .withColumn("_rank", F.row_number().over(one.orderBy(F.desc("received_at"), F.desc("line_id"))))
-              .where("_rank = 1").drop("_rank"))
-    replaced = newest.select("flight").where(F.col("flight").isNotNull())
-    archived = current.where(F.col("line_id").isNull()).join(replaced, "flight", "left_anti")
-    return archived.unionByName(newest)
-
-
-def _by_month(records: DataFrame) -> DataFrame:
-    """Rows of a month together, a large month in several files."""
-    return records.hint("rebalance", "flight_month")
+    # Archived records have no line_id, so they come after all landed ones.
+    one = Window.partitionBy("flight_month", "flight", "_line").orderBy(F.desc("received_at"), F.desc("line_id"))
+    merged = (_by_month(current.unionByName(landed))
+              .withColumn("_newest", F.first("line_id").over(one)).withColumn("_rank", F.row_number().over(one)))
+    stays = (F.when(F.col("line_id").isNotNull(), F.col("_rank") == 1)
+             .otherwise(F.col("flight").isNull() | F.col("_newest").isNull()))
+    return merged.where(stays).drop("_line", "_newest", "_rank")
 
 
 def write_merged_table(rows: DataFrame, lines: DataFrame, path: str) -> None:
     """Write a new table of archived flights with landed lines merged in,
     replacing any earlier one.  ``lines`` may be empty."""
-    save_table(_by_month(merge_records(archive_records(rows), landed_records(lines))), path, ["flight_month"])
+    save_table(merge_records(archive_records(rows), landed_records(lines)), path, ["flight_month"])
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
@@ -116,7 +122,7 @@ def land_lines(spark: SparkSession, lines: DataFrame, path: str) -> None:
     months = [row[0] for row in landed.select("flight_month").distinct().collect()]
     if months:
         current = _table(spark, path).where(F.col("flight_month").isin(months))
-        replace_partitions(_by_month(merge_records(current, landed)), path, ["flight_month"])
+        replace_partitions(merge_records(current, landed), path, ["flight_month"])
 
 
 def _table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,20 @@
 """Landed lines merged into the archived flights, in any order and again."""
 
 import datetime as dt
+from collections import Counter
 from itertools import permutations
 
 import pytest
 
 from tarmac.functions.csvline import RAW_FIELDS
-from tarmac.plans.merging import land_lines, read_merged_table, write_merged_table
+from tarmac.plans.merging import (
+    archive_records,
+    land_lines,
+    landed_records,
+    merge_records,
+    read_merged_table,
+    write_merged_table,
+)
 from tarmac.sources.lines import LINES_SCHEMA
 from tests.conftest import raw_rows
 
@@ -66,3 +74,22 @@ def test_landing_nothing_leaves_the_table(spark, archive, scratch):
     write_merged_table(archive, lines(spark, []), f"{scratch}/t")
     land_lines(spark, lines(spark, []), f"{scratch}/t")
     assert len(merged(spark, f"{scratch}/t")) == len(ARCHIVED)
+
+
+def test_records_without_identity_all_stay(spark, scratch):
+    """Repeated and empty archived rows stay as often as they come, also beside lines that lack the same fields."""
+    nobody = {name: None for name in RAW_FIELDS} | {"year": "2004", "arr_delay": "5"}
+    archived = [flight("", "7")] * 3 + [nobody] * 2 + [flight("1", "5")] * 2
+    landed = [line(1, 1, num="", delay="7"), line(2, 1, num="", delay="7"), line(3, 1, num="9", delay="8")]
+    write_merged_table(raw_rows(spark, archived), lines(spark, landed), f"{scratch}/t")
+    land_lines(spark, lines(spark, landed[:2]), f"{scratch}/t")
+    found = merged(spark, f"{scratch}/t")
+    assert Counter(found) == Counter([(None, "", 7)] * 3 + [(None, None, 5)] * 2 + [(None, "1", 5)] * 2 + [(1, "", 7), (2, "", 7), (3, "9", 8)])
+
+
+def test_merging_shuffles_records_once(spark, archive):
+    """The shuffle that lays records out by month also brings a flight's together."""
+    df = merge_records(archive_records(archive), landed_records(lines(spark, PORTIONS[0])))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(flight_month" in plan
+    assert plan.count("Sort [") == 1 and "Join" not in plan
